@@ -1,0 +1,20 @@
+"""Broadcasting small lookups only when their size is proven."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
+    lookup turns out to be large; beyond the bound the planner (and AQE, from
+    measured sizes) picks the join strategy.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

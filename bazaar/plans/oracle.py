@@ -1,0 +1,58 @@
+"""Plain SQL statements of what the warehouse queries return, for checking them.
+
+Each relation is one ``.sql`` file in ``sql/`` next to this module, written in
+portable SQL over the raw tables (registered as views under their own names).
+``oracle_query(name)`` inlines a relation and everything it reads as common
+table expressions, giving one self-contained statement that an independent
+SQL engine can run to cross-check the Spark result.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import lru_cache
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+@lru_cache(maxsize=None)
+def relation_sql(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+
+
+@lru_cache(maxsize=None)
+def relation_names() -> tuple[str, ...]:
+    return tuple(sorted(p.stem for p in SQL_DIR.glob("*.sql")))
+
+
+def _reads(name: str) -> list[str]:
+    text = relation_sql(name)
+    return [other for other in relation_names()
+            if other != name and re.search(rf"\b{re.escape(other)}\b", text)]
+
+
+def _dependency_order(name: str) -> list[str]:
+    order: list[str] = []
+    seen: set[str] = set()
+
+    def visit(n: str) -> None:
+        if n in seen:
+            return
+        seen.add(n)
+        for dep in _reads(n):
+            visit(dep)
+        order.append(n)
+
+    visit(name)
+    return order
+
+
+def oracle_query(name: str) -> str:
+    """One statement computing relation ``name`` from the raw tables."""
+    parts = [f"{n} as (\n{relation_sql(n)}\n)" for n in _dependency_order(name)]
+    return "with " + ",\n".join(parts) + f"\nselect * from {name}"
+
+
+def available() -> tuple[str, ...]:
+    return relation_names()

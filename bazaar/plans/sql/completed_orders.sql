@@ -1,0 +1,2 @@
+select * from fact_orders
+where order_status = 'delivered' and delivered_to_customer_at is not null

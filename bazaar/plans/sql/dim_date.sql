@@ -1,0 +1,8 @@
+select cast(d as date) as date_day,
+       cast(year(d) as integer) as year,
+       cast(quarter(d) as integer) as quarter,
+       cast(month(d) as integer) as month,
+       cast(date_trunc('month', d) as date) as month_start,
+       cast(day(d) as integer) as day_of_month,
+       cast(date_trunc('week', d) as date) as week_start
+from range(date '2016-01-01', date '2019-01-01', interval 1 day) as t(d)

@@ -1,0 +1,3 @@
+select product_id, category, category_pt, product_name_length, product_description_length,
+       product_photos_qty, product_weight_g, product_volume_cm3
+from stg_products

@@ -1,0 +1,2 @@
+select s.seller_id, s.zip_code_prefix, s.city, s.state, g.lat, g.lng
+from stg_sellers s left join stg_geolocation g on s.zip_code_prefix = g.zip_code_prefix

@@ -1,0 +1,5 @@
+select i.order_id, i.order_item_id, o.customer_id, i.product_id, i.seller_id,
+       cast(o.purchased_at as date) as purchase_date, o.order_status, i.shipping_limit_at,
+       i.price, i.freight_value,
+       cast(i.price + i.freight_value as decimal(18,2)) as total_item_value
+from stg_order_items i join stg_orders o on i.order_id = o.order_id

@@ -1,0 +1,7 @@
+select lpad(geolocation_zip_code_prefix, 5, '0') as zip_code_prefix,
+       cast(geolocation_lat as double) as lat,
+       cast(geolocation_lng as double) as lng,
+       upper(trim(geolocation_state, ' ')) as state
+from geolocation
+where cast(geolocation_lat as double) between -34 and 6
+  and cast(geolocation_lng as double) between -74 and -34

@@ -1,0 +1,3 @@
+select *, cast(date_trunc('month', purchase_date) as date) as month_start
+from fact_order_items
+where order_status is not null and order_status not in ('canceled', 'unavailable')

@@ -1,0 +1,2 @@
+select * from fact_orders
+where order_status is not null and order_status not in ('canceled', 'unavailable')

@@ -1,0 +1,12 @@
+select cast(date_trunc('month', purchase_date) as date) as month_start,
+       count(distinct order_id) as orders,
+       count(distinct customer_unique_id) as customers,
+       cast(sum(item_count) as bigint) as items_sold,
+       cast(sum(gross_merchandise_value) as decimal(18,2)) as gross_merchandise_value,
+       cast(sum(freight_value) as decimal(18,2)) as freight_value,
+       cast(sum(order_total_value) as decimal(18,2)) as total_revenue,
+       cast(sum(order_total_value) as double) / count(order_total_value) as avg_order_value,
+       avg(cast(review_score as double)) as avg_review_score,
+       cast(count(*) filter (where is_late) as double) / count(*) as late_delivery_rate
+from live_orders
+group by 1

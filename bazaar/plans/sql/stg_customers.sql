@@ -1,0 +1,5 @@
+select customer_id, customer_unique_id,
+       lpad(customer_zip_code_prefix, 5, '0') as zip_code_prefix,
+       lower(trim(customer_city, ' ')) as city,
+       upper(trim(customer_state, ' ')) as state
+from customers

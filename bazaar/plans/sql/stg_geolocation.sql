@@ -1,0 +1,4 @@
+select zip_code_prefix, avg(lat) as lat, avg(lng) as lng, min(state) as state,
+       count(*) as sample_count
+from geo_points
+group by zip_code_prefix

@@ -1,0 +1,13 @@
+select review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_created_at, review_answered_at
+from (
+  select review_id, order_id, cast(review_score as integer) as review_score,
+         review_comment_title, review_comment_message,
+         cast(review_creation_date as timestamp) as review_created_at,
+         cast(review_answer_timestamp as timestamp) as review_answered_at,
+         row_number() over (partition by order_id
+                            order by cast(review_answer_timestamp as timestamp) desc nulls last,
+                                     review_id asc nulls last) as pick
+  from order_reviews
+) ranked
+where pick = 1

@@ -1,0 +1,14 @@
+select p.product_id,
+       p.product_category_name as category_pt,
+       coalesce(t.product_category_name_english, p.product_category_name, 'unknown') as category,
+       cast(p.product_name_lenght as integer) as product_name_length,
+       cast(p.product_description_lenght as integer) as product_description_length,
+       cast(p.product_photos_qty as integer) as product_photos_qty,
+       cast(p.product_weight_g as double) as product_weight_g,
+       cast(p.product_length_cm as double) as product_length_cm,
+       cast(p.product_height_cm as double) as product_height_cm,
+       cast(p.product_width_cm as double) as product_width_cm,
+       cast(p.product_length_cm as double) * cast(p.product_height_cm as double)
+         * cast(p.product_width_cm as double) as product_volume_cm3
+from products p
+left join product_category_translation t on p.product_category_name = t.product_category_name

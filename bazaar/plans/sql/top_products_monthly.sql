@@ -1,0 +1,12 @@
+select r.month_start, r.product_id, d.category, r.units_sold, r.orders, r.revenue, r.freight,
+       cast(r.revenue_rank as integer) as revenue_rank
+from (
+  select *, row_number() over (partition by month_start
+                               order by revenue desc, units_sold desc, product_id asc nulls last) as revenue_rank
+  from (select month_start, product_id, count(*) as units_sold, count(distinct order_id) as orders,
+               cast(sum(price) as decimal(18,2)) as revenue,
+               cast(sum(freight_value) as decimal(18,2)) as freight
+        from live_lines group by month_start, product_id) g
+) r
+left join dim_products d on r.product_id = d.product_id
+where r.revenue_rank <= 50
