@@ -1,0 +1,19 @@
+select 'stg_orders' as table_name, 'order_status' as column_name, order_status as value, count(*) as rows
+from stg_orders
+where order_status is not null
+  and order_status not in ('delivered', 'shipped', 'canceled', 'unavailable', 'invoiced', 'processing', 'created', 'approved')
+group by order_status
+union all
+select 'stg_order_payments', 'payment_type', payment_type, count(*) from stg_order_payments
+where payment_type is not null
+  and payment_type not in ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')
+group by payment_type
+union all
+select 'stg_order_reviews', 'review_score', cast(review_score as varchar), count(*) from stg_order_reviews
+where review_score is not null and review_score not in (1, 2, 3, 4, 5)
+group by review_score
+union all
+select 'customer_metrics', 'customer_segment', customer_segment, count(*) from customer_metrics
+where customer_segment is not null
+  and customer_segment not in ('gold', 'silver', 'repeat', 'lapsed', 'standard')
+group by customer_segment

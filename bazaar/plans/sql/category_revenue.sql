@@ -1,0 +1 @@
+select category, revenue, category_rank from category_totals where category_rank <= 5

@@ -1,0 +1,6 @@
+select c.category, s.customer_state,
+       cast(coalesce((select sum(r.revenue) from category_region_sales r
+                      where r.category = c.category and r.customer_state = s.customer_state), 0)
+            as decimal(18,2)) as revenue
+from (select category from category_totals where category_rank <= 8) c,
+     (select customer_state from state_totals where state_rank <= 5) s

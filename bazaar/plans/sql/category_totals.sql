@@ -1,0 +1,3 @@
+select category, cast(sum(revenue) as decimal(18,2)) as revenue,
+       cast(row_number() over (order by sum(revenue) desc, category asc) as integer) as category_rank
+from category_region_sales where category is not null group by category

@@ -1,0 +1,2 @@
+select order_id, order_status, purchased_at from fact_orders
+where order_status = 'delivered' and delivered_to_customer_at is null

@@ -1,0 +1,2 @@
+select order_id, purchased_at, delivered_to_customer_at from fact_orders
+where delivered_to_customer_at < purchased_at

@@ -1,0 +1,4 @@
+select avg(cast(approval_days as double)) as avg_approval_days,
+       avg(cast(seller_handling_days as double)) as avg_seller_handling_days,
+       avg(cast(carrier_transit_days as double)) as avg_carrier_transit_days
+from fact_orders where order_status = 'delivered'

@@ -1,0 +1,11 @@
+select 'slowest' as list, slow_rank as position, customer_state, avg_delivery_days as value
+from delivery_state_ranking where slow_rank <= 5
+union all
+select 'most_late', cast(row_number() over (order by late_rate desc nulls last, customer_state asc nulls last) as integer),
+       customer_state, late_rate
+from delivery_state_ranking
+qualify row_number() over (order by late_rate desc nulls last, customer_state asc nulls last) <= 5
+union all
+select 'fastest', cast(row_number() over (order by slow_rank desc) as integer), customer_state, avg_delivery_days
+from delivery_state_ranking
+qualify row_number() over (order by slow_rank desc) <= 3

@@ -1,0 +1,3 @@
+select cast(row_number() over (order by avg_delivery_days desc nulls last, customer_state asc nulls last) as integer) as slow_rank,
+       *
+from delivery_performance_by_state

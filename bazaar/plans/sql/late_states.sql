@@ -1,0 +1,5 @@
+select customer_state, count(*) as orders, avg(cast(actual_delivery_days as double)) as avg_delivery_days,
+       cast(sum(freight_value) as double) / count(freight_value) as avg_freight,
+       cast(count(*) filter (where is_late) as double) / count(*) as late_rate
+from completed_orders group by customer_state
+order by late_rate desc nulls last, customer_state asc nulls last limit 8

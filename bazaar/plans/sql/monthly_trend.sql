@@ -1,0 +1,2 @@
+select * from monthly_sales
+where month_start between date '2017-01-01' and date '2018-08-01'

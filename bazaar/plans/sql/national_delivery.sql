@@ -1,0 +1,5 @@
+select avg(cast(actual_delivery_days as double)) filter (where order_status = 'delivered') as avg_delivery_days,
+       count(*) filter (where order_status = 'delivered' and delivered_to_customer_at is not null) as completed_orders,
+       cast(count(*) filter (where order_status = 'delivered' and delivered_to_customer_at is not null and is_late) as double)
+         / count(*) filter (where order_status = 'delivered' and delivered_to_customer_at is not null) as late_rate
+from fact_orders

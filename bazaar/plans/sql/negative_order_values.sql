@@ -1,0 +1,2 @@
+select order_id, order_total_value, gross_merchandise_value, freight_value from fact_orders
+where order_total_value < 0 or gross_merchandise_value < 0 or freight_value < 0

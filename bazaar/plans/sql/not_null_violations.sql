@@ -1,0 +1,18 @@
+select table_name, column_name, rows, null_rows, null_rows = 0 as passed from (
+select 'stg_customers' as table_name, 'customer_id' as column_name, count(*) as rows, count(*) filter (where customer_id is null) as null_rows from stg_customers
+union all select 'stg_customers', 'customer_unique_id', count(*), count(*) filter (where customer_unique_id is null) from stg_customers
+union all select 'stg_customers', 'state', count(*), count(*) filter (where state is null) from stg_customers
+union all select 'stg_sellers', 'seller_id', count(*), count(*) filter (where seller_id is null) from stg_sellers
+union all select 'stg_geolocation', 'zip_code_prefix', count(*), count(*) filter (where zip_code_prefix is null) from stg_geolocation
+union all select 'stg_products', 'product_id', count(*), count(*) filter (where product_id is null) from stg_products
+union all select 'stg_products', 'category', count(*), count(*) filter (where category is null) from stg_products
+union all select 'stg_orders', 'order_id', count(*), count(*) filter (where order_id is null) from stg_orders
+union all select 'stg_orders', 'customer_id', count(*), count(*) filter (where customer_id is null) from stg_orders
+union all select 'stg_orders', 'purchased_at', count(*), count(*) filter (where purchased_at is null) from stg_orders
+union all select 'stg_order_items', 'order_id', count(*), count(*) filter (where order_id is null) from stg_order_items
+union all select 'stg_order_items', 'product_id', count(*), count(*) filter (where product_id is null) from stg_order_items
+union all select 'stg_order_items', 'seller_id', count(*), count(*) filter (where seller_id is null) from stg_order_items
+union all select 'stg_order_items', 'price', count(*), count(*) filter (where price is null) from stg_order_items
+union all select 'stg_order_payments', 'order_id', count(*), count(*) filter (where order_id is null) from stg_order_payments
+union all select 'stg_order_reviews', 'order_id', count(*), count(*) filter (where order_id is null) from stg_order_reviews
+) r

@@ -1,0 +1,19 @@
+select child, parent, count(v) as orphan_rows, count(distinct v) as orphan_values, count(v) = 0 as passed
+from (values ('stg_orders.customer_id', 'stg_customers.customer_id'),
+             ('stg_order_items.order_id', 'stg_orders.order_id'),
+             ('stg_order_items.product_id', 'stg_products.product_id'),
+             ('stg_order_items.seller_id', 'stg_sellers.seller_id')) as rules(child, parent)
+left join (
+  select 'stg_orders.customer_id' as c, customer_id as v from stg_orders o
+   where customer_id is not null and not exists (select 1 from stg_customers p where p.customer_id = o.customer_id)
+  union all
+  select 'stg_order_items.order_id', order_id from stg_order_items i
+   where order_id is not null and not exists (select 1 from stg_orders p where p.order_id = i.order_id)
+  union all
+  select 'stg_order_items.product_id', product_id from stg_order_items i
+   where product_id is not null and not exists (select 1 from stg_products p where p.product_id = i.product_id)
+  union all
+  select 'stg_order_items.seller_id', seller_id from stg_order_items i
+   where seller_id is not null and not exists (select 1 from stg_sellers p where p.seller_id = i.seller_id)
+) o on o.c = rules.child
+group by child, parent

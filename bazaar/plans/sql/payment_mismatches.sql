@@ -1,0 +1,5 @@
+select order_id, order_total_value, payment_value,
+       cast(payment_value - order_total_value as decimal(18,2)) as difference
+from fact_orders
+where order_status = 'delivered' and payment_value is not null
+  and abs(payment_value - order_total_value) > 1.00

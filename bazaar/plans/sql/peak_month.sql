@@ -1,0 +1,4 @@
+select strftime(month_start, '%Y-%m') as peak_month, total_revenue as peak_revenue
+from monthly_trend
+order by total_revenue desc, month_start asc
+limit 1

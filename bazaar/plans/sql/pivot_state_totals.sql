@@ -1,0 +1,4 @@
+select customer_state, cast(sum(revenue) as decimal(18,2)) as revenue
+from category_state_pivot group by customer_state
+order by revenue desc, customer_state asc
+limit 10

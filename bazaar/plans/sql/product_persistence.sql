@@ -1,0 +1,3 @@
+select product_id, min(category) as category, count(distinct month_start) as months_in_top,
+       count(distinct month_start) >= 6 as persistent
+from top_products_listing group by product_id

@@ -1,0 +1,4 @@
+select avg(cast(estimated_delivery_days as double)) as avg_estimated_days,
+       avg(cast(actual_delivery_days as double)) as avg_actual_days,
+       avg(cast(estimated_delivery_days as double)) - avg(cast(actual_delivery_days as double)) as gap_days
+from fact_orders where order_status = 'delivered'

@@ -1,0 +1,21 @@
+select rule, checked, violations, violations <= (1 - fraction) * checked as passed
+from (
+  select 'order_total_nonneg' as rule, count(order_total_value) as checked,
+         count(*) filter (where order_total_value < 0) as violations, 1.0 as fraction from fact_orders
+  union all select 'review_in_range', count(review_score),
+         count(*) filter (where review_score not between 1 and 5), 1.0 from fact_orders
+  union all select 'delivery_days_range', count(actual_delivery_days),
+         count(*) filter (where actual_delivery_days not between 0 and 250), 1.0 from fact_orders
+  union all select 'delivery_date_present', count(*),
+         count(*) filter (where delivered_to_customer_at is null), 0.95 from fact_orders
+  union all select 'price_positive', count(price), count(*) filter (where price <= 0), 1.0 from fact_order_items
+  union all select 'freight_nonneg', count(freight_value), count(*) filter (where freight_value < 0), 1.0 from fact_order_items
+  union all select 'total_covers_price', count(*) filter (where total_item_value is not null and price is not null),
+         count(*) filter (where total_item_value < price), 1.0 from fact_order_items
+  union all select 'state_length', count(state), count(*) filter (where length(state) <> 2), 1.0 from dim_customers
+  union all select 'lat_in_box', count(lat), count(*) filter (where lat not between -34 and 6), 0.99 from dim_customers
+  union all select 'revenue_nonneg', count(total_revenue), count(*) filter (where total_revenue < 0), 1.0 from monthly_sales
+  union all select 'late_rate_range', count(late_delivery_rate),
+         count(*) filter (where late_delivery_rate not between 0 and 1), 1.0 from monthly_sales
+  union all select 'orders_at_least_one', count(order_count), count(*) filter (where order_count < 1), 1.0 from customer_metrics
+) r

@@ -1,0 +1,2 @@
+select month_start, product_id, revenue_rank from top_products_monthly
+where revenue_rank is null or revenue_rank < 1 or revenue_rank > 50

@@ -1,0 +1,3 @@
+select count(*) as people, count(*) filter (where order_count > 1) as repeat_people,
+       cast(count(*) filter (where order_count > 1) as double) / count(*) as repeat_customer_rate
+from customer_metrics

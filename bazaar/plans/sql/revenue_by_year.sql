@@ -1,0 +1,2 @@
+select cast(year(month_start) as integer) as year, cast(sum(total_revenue) as decimal(18,2)) as revenue
+from monthly_trend group by 1

@@ -1,0 +1,5 @@
+select is_late, count(*) as orders, avg(cast(review_score as double)) as avg_review,
+       avg(cast(delivery_delay_days as double)) as avg_delay_days
+from fact_orders
+where order_status = 'delivered' and review_score is not null and is_late is not null
+group by is_late

@@ -1,0 +1,3 @@
+select 'fact_orders' as table_name, count(*) as rows, cast(90000 as bigint) as lo,
+       cast(120000 as bigint) as hi, count(*) between 90000 and 120000 as passed
+from fact_orders

@@ -1,0 +1,6 @@
+select month, avg_revenue, months,
+       row_number() over (order by avg_revenue desc, month asc) = 1 as strongest
+from (select cast(month(month_start) as integer) as month,
+             cast(sum(total_revenue) as double) / count(*) as avg_revenue,
+             count(*) as months
+      from monthly_trend group by 1) m

@@ -1,0 +1,4 @@
+select 'gold' as segment, count(*) filter (where customer_segment = 'gold') as customers,
+       cast(sum(lifetime_value) filter (where customer_segment = 'gold') as double)
+         / cast(sum(lifetime_value) as double) as value_share
+from customer_metrics

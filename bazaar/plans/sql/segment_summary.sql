@@ -1,0 +1,7 @@
+select customer_segment, count(*) as customers,
+       cast(sum(lifetime_value) as decimal(18,2)) as revenue,
+       cast(sum(lifetime_value) as double) / count(lifetime_value) as avg_ltv,
+       avg(cast(order_count as double)) as avg_orders,
+       cast(sum(lifetime_value) as double) / (select cast(sum(lifetime_value) as double) from customer_metrics) as revenue_share,
+       cast(count(*) as double) / (select count(*) from customer_metrics) as customer_share
+from customer_metrics group by customer_segment

@@ -1,0 +1,8 @@
+select p.category, cast(sum(i.price) as decimal(18,2)) as revenue,
+       count(distinct c.customer_unique_id) as buyers
+from fact_order_items i
+join dim_customers c on i.customer_id = c.customer_id
+join customer_metrics m on c.customer_unique_id = m.customer_unique_id
+join dim_products p on i.product_id = p.product_id
+where m.customer_segment = 'gold'
+group by p.category order by revenue desc, p.category asc limit 10

@@ -1,0 +1,5 @@
+select state, count(*) as customers,
+       cast(count(*) as double) / (select count(*) from customer_metrics
+                                   where customer_segment = 'gold' and state is not null) as share
+from customer_metrics where customer_segment = 'gold' and state is not null
+group by state order by customers desc, state asc limit 5

@@ -1,0 +1 @@
+select * from seller_ranking where seller_rank <= 50

@@ -1,0 +1,5 @@
+select cast(row_number() over (order by revenue desc, seller_id asc) as integer) as seller_rank,
+       seller_id, seller_state, seller_city, units_sold, orders, revenue,
+       cast(sum(revenue) over (order by revenue desc, seller_id asc rows between unbounded preceding and current row) as double)
+         / cast(sum(revenue) over () as double) as cum_share
+from seller_performance where revenue is not null

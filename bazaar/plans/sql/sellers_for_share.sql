@@ -1,0 +1,2 @@
+select count(*) filter (where cum_share <= 0.8) + 1 as sellers_needed, count(*) as seller_count
+from seller_ranking

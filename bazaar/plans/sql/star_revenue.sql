@@ -1,0 +1,6 @@
+select d.month_start, p.category, c.state, cast(sum(i.price) as decimal(18,2)) as revenue
+from fact_order_items i
+join dim_date d on i.purchase_date = d.date_day
+join dim_products p on i.product_id = p.product_id
+join dim_customers c on i.customer_id = c.customer_id
+group by 1, 2, 3

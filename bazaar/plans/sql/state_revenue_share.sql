@@ -1,0 +1 @@
+select customer_state, revenue, share, state_rank from state_totals where state_rank <= 5

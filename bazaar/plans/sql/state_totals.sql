@@ -1,0 +1,4 @@
+select customer_state, cast(sum(revenue) as decimal(18,2)) as revenue,
+       cast(sum(revenue) as double) / sum(sum(revenue)) over () as share,
+       cast(row_number() over (order by sum(revenue) desc, customer_state asc) as integer) as state_rank
+from category_region_sales where customer_state is not null group by customer_state

@@ -1,0 +1,5 @@
+select category, revenue, cast(row_number() over (order by revenue desc, category asc) as integer) as category_rank
+from (select category, cast(sum(revenue) as decimal(18,2)) as revenue
+      from top_products_listing where category is not null group by category) c
+order by revenue desc, category asc
+limit 5

@@ -1,0 +1,2 @@
+select seller_rank, seller_id, revenue, seller_city || ' (' || seller_state || ')' as label
+from seller_ranking where seller_rank <= 15

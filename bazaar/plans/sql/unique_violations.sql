@@ -1,0 +1,16 @@
+select rules.t as table_name, rules.k as key_columns, count(r.n) as repeated_keys,
+       cast(coalesce(sum(r.n), 0) as bigint) as repeated_rows, count(r.n) = 0 as passed
+from (values ('stg_customers', 'customer_id'), ('stg_sellers', 'seller_id'),
+             ('stg_geolocation', 'zip_code_prefix'), ('stg_products', 'product_id'),
+             ('stg_orders', 'order_id'), ('stg_order_reviews', 'order_id'),
+             ('stg_order_items', 'order_id,order_item_id')) as rules(t, k)
+left join (
+  select 'stg_customers' as table_name, 'customer_id' as key_columns, count(*) as n from stg_customers where customer_id is not null group by customer_id having count(*) > 1
+  union all select 'stg_sellers', 'seller_id', count(*) from stg_sellers where seller_id is not null group by seller_id having count(*) > 1
+  union all select 'stg_geolocation', 'zip_code_prefix', count(*) from stg_geolocation where zip_code_prefix is not null group by zip_code_prefix having count(*) > 1
+  union all select 'stg_products', 'product_id', count(*) from stg_products where product_id is not null group by product_id having count(*) > 1
+  union all select 'stg_orders', 'order_id', count(*) from stg_orders where order_id is not null group by order_id having count(*) > 1
+  union all select 'stg_order_reviews', 'order_id', count(*) from stg_order_reviews where order_id is not null group by order_id having count(*) > 1
+  union all select 'stg_order_items', 'order_id,order_item_id', count(*) from stg_order_items group by order_id, order_item_id having count(*) > 1
+) r on r.table_name = rules.t and r.key_columns = rules.k
+group by rules.t, rules.k

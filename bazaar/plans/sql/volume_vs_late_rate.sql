@@ -1,0 +1 @@
+select month_start, orders, late_delivery_rate * 100 as late_pct from monthly_trend

@@ -1,0 +1,2 @@
+select strftime(month_start, '%Y-%m') as month, late_delivery_rate as rate
+from monthly_trend order by late_delivery_rate desc nulls last, month_start asc limit 1

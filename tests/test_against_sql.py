@@ -1,0 +1,20 @@
+"""Every job that has a plain SQL statement returns the same rows as DuckDB running it."""
+
+import os
+
+import pytest
+
+from bazaar.plans import jobs
+from bazaar.plans.oracle import available, oracle_query
+from compare import compare_with_sql
+from conftest import data_root
+
+CHECKED = sorted(n for n in available() if hasattr(jobs, n))
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", CHECKED)
+def test_job_matches_sql(spark, name, sample):
+    d = os.path.join(data_root(), sample)
+    ok, msg = compare_with_sql(getattr(jobs, name)(spark, d), oracle_query(name), d)
+    assert ok, msg
