@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions import exact_mean, is_completed, is_delivered, mean, share_true
+from bazaar.functions import exact_mean, is_completed, is_delivered, is_live, mean, share_true
 from bazaar.operators.ranking import arg_max, top_k
 from bazaar.operators.sales import REPORT_WINDOW, in_window
 
+
 def slow_order() -> list:
     """Slowest mean delivery first (unknown last), ties by state."""
     return [F.col("avg_delivery_days").desc_nulls_last(), F.col("customer_state").asc_nulls_last()]
@@ -97,3 +98,20 @@ def late_states(fact_orders: DataFrame, k: int = 8) -> DataFrame:
                       exact_mean("freight_value").alias("avg_freight"),
                       share_true("is_late").alias("late_rate")))
     return top_k(per_state, [F.col("late_rate").desc_nulls_last(), F.col("customer_state").asc_nulls_last()], k)
+
+
+def seller_buyer_state_flows(fact_items: DataFrame, fact_orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Live order lines by seller state and buyer state: volume, revenue, freight and delivery days.
+
+    Delivery days are averaged over lines, so an order weighs by its line count.
+    """
+    orders = fact_orders.select("order_id", "customer_state", "actual_delivery_days")
+    lines = (fact_items.where(is_live()).select("order_id", "seller_id", "price", "freight_value")
+             .join(orders, "order_id", "left")
+             .join(sellers.select("seller_id", F.col("state").alias("seller_state")), "seller_id", "left"))
+    return (lines.groupBy("seller_state", "customer_state")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.countDistinct("order_id").alias("orders"),
+                 F.sum("price").cast("decimal(18,2)").alias("revenue"),
+                 exact_mean("freight_value").alias("avg_freight"),
+                 mean("actual_delivery_days").alias("avg_delivery_days")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions import MONEY, exact_mean, mean, money_sum
+from bazaar.functions import MONEY, exact_mean, is_live, mean, money_sum, month_start
 from bazaar.operators.ordering import with_running_sum
 from bazaar.operators.ranking import arg_max, top_k
 
@@ -263,3 +263,21 @@ def star_revenue(fact_items: DataFrame, dates: DataFrame, products: DataFrame, c
             .join(customers.select("customer_id", "state"), "customer_id", "inner")
             .groupBy("month_start", "category", "state")
             .agg(F.sum("_rev").cast(MONEY).alias("revenue")))
+
+
+def payment_mix_monthly(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly payment mix of live orders: rows, orders, value and share of the month's value per type.
+
+    The month totals come from a window over the already aggregated (month, type)
+    rows, which number at most a few per month.
+    """
+    live = orders.where(is_live()).select("order_id", month_start("purchased_at").alias("month_start"))
+    rows = (payments.join(live, "order_id", "inner")
+            .groupBy("month_start", "payment_type")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.countDistinct("order_id").alias("orders"),
+                 money_sum("payment_value").alias("value"),
+                 mean("payment_installments").alias("avg_installments")))
+    month_total = F.sum("value").over(Window.partitionBy("month_start"))
+    share = F.when(month_total != 0, F.col("value").cast("double") / month_total.cast("double"))
+    return rows.withColumn("value_share", share)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import delivery, quality, sales
+from bazaar.operators import approx, cohorts, delivery, geo, graph, marts, quality, reports, sales, staging
 from bazaar.plans.warehouse import Warehouse
 
 
@@ -274,3 +274,93 @@ def payment_mismatches(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rank_out_of_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.rank_out_of_bounds(_wh(spark, raw_dir).top_products_monthly)
+
+
+# Further analyses
+def approx_monthly_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return approx.approx_monthly_buyers(w.stg_orders, w.stg_customers)
+
+
+def approx_delivery_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(_wh(spark, raw_dir).fact_orders)
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return approx.approx_top_products(w.stg_order_items, w.stg_orders)
+
+
+def approx_value_quartiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_value_quartiles(marts.customer_lifetime(_wh(spark, raw_dir).fact_orders))
+
+
+def buyer_seller_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return graph.buyer_seller_components(w.fact_order_items, w.stg_customers)
+
+
+def zip_centroid_refined(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return geo.zip_centroid_refined(staging.geolocation_points(_wh(spark, raw_dir).raw.geolocation))
+
+
+def seller_buyer_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return delivery.seller_buyer_state_flows(w.fact_order_items, w.fact_orders, w.dim_sellers)
+
+
+def delivery_distance_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return geo.delivery_distance_bands(w.fact_order_items, w.fact_orders, w.dim_sellers, w.dim_customers)
+
+
+def monthly_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return cohorts.monthly_cohort_retention(_wh(spark, raw_dir).fact_orders)
+
+
+def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return sales.payment_mix_monthly(w.stg_order_payments, w.stg_orders)
+
+
+def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return reports.headline_kpis(spark, w.monthly_sales, w.customer_metrics, w.fact_orders)
+
+
+def kpi_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return reports.kpi_report(w.monthly_sales, w.top_products_monthly, w.category_region_sales,
+                              w.customer_metrics, w.seller_performance, w.fact_orders,
+                              w.delivery_performance_by_state)
+
+
+# Loading, building and publishing. Each run writes into a fresh folder under the
+# shared checkpoint folder; schedulers call the functions in ``publish`` and
+# ``sources.landing`` with their own target folders.
+def raw_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from bazaar.session import scratch_dir
+    from bazaar.sources.landing import raw_load as land
+
+    return land(spark, raw_dir, scratch_dir(spark, "raw"))
+
+
+def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from bazaar.plans.publish import warehouse_build as build
+    from bazaar.session import scratch_dir
+
+    return build(spark, raw_dir, scratch_dir(spark, "warehouse"))
+
+
+def analysis_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from bazaar.plans.publish import analysis_exports as export
+    from bazaar.session import scratch_dir
+
+    return export(_wh(spark, raw_dir), scratch_dir(spark, "exports"))
+
+
+def gated_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from bazaar.plans.publish import gated_refresh as refresh
+    from bazaar.session import scratch_dir
+
+    return refresh(spark, raw_dir, scratch_dir(spark, "refresh"))
