@@ -111,13 +111,24 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     all hash-partitioned on ``order_id`` by their own aggregation, so the chain of
     joins on ``order_id`` reuses that partitioning.
     """
+    return assemble_fact_orders(orders, customers, order_item_totals(items),
+                                order_payment_totals(payments), reviews.select("order_id", "review_score"))
+
+
+def assemble_fact_orders(orders: DataFrame, customers: DataFrame, item_totals: DataFrame,
+                         payment_totals: DataFrame, review_scores: DataFrame) -> DataFrame:
+    """The order fact from typed orders, cleaned buyers and per-order totals and review scores.
+
+    Shared by the batch build and the streaming upsert, which keeps the per-order
+    totals in streaming state instead of recomputing them.
+    """
     buyers = customers.select("customer_id", "customer_unique_id",
                               F.col("state").alias("customer_state"))
     zero = F.lit(0).cast(MONEY)
     base = (orders.join(buyers, "customer_id", "left")
-            .join(order_item_totals(items), "order_id", "left")
-            .join(order_payment_totals(payments), "order_id", "left")
-            .join(reviews.select("order_id", "review_score"), "order_id", "left"))
+            .join(item_totals, "order_id", "left")
+            .join(payment_totals, "order_id", "left")
+            .join(review_scores, "order_id", "left"))
     return base.select(
         "order_id", "customer_id", "customer_unique_id", "customer_state", "order_status",
         "purchased_at",
