@@ -4,8 +4,10 @@
 are range-partitioned on a *total* order (the sort columns must end with a key
 that is unique), numbered within each range, and the small table of range sizes
 is prefix-summed to give every range its offset. The range assignment is
-checkpointed because range bounds are sampled and could differ if the input
-were recomputed.
+checkpointed because range bounds are sampled afresh by every exchange that
+recomputes it: the branch that counts rows per range and the branch that
+numbers them are pruned to different columns, so they are different exchanges,
+and only a materialised assignment guarantees both see the same ranges.
 """
 
 from __future__ import annotations

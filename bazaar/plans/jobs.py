@@ -364,3 +364,15 @@ def gated_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     from bazaar.session import scratch_dir
 
     return refresh(spark, raw_dir, scratch_dir(spark, "refresh"))
+
+
+def warehouse_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from bazaar.plans.publish import warehouse_tests as tests
+
+    return tests(_wh(spark, raw_dir))
+
+
+def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from bazaar.plans.publish import quality_gate as gate
+
+    return gate(_wh(spark, raw_dir))
