@@ -10,7 +10,7 @@ from bazaar.operators.ordering import ntile_from_position, with_global_position,
 
 
 def _plain_ntile(n, tiles):
-    # Reference numbering of ntile: the first n % tiles tiles get one extra row.
+    # Plain numbering of ntile: the first n % tiles tiles get one extra row.
     q, r = divmod(n, tiles)
     out = []
     for t in range(tiles):
