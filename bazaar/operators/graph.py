@@ -1,11 +1,12 @@
 """Connected groups of people and sellers linked by purchases.
 
-Components are found by iterated minimum-label propagation: every node starts
-with its own name as label and repeatedly takes the smallest label among
-itself and its neighbours until no label changes. Each round is two joins and
-an aggregation; lineage is cut after every round so long chains do not grow
-the plan. Hub sellers with many edges are absorbed by partial aggregation and
-AQE's skew-join splitting.
+Components are found by alternating two steps on the edge list. The large step
+links every neighbour above a node to the node's smallest neighbour, the small
+step does the same for the neighbours below it. Both keep the components, and
+paths shrink to stars around the smallest node in a number of rounds that grows
+with the logarithm of the graph's size, also for long chains. Each step is an
+aggregation and a join on the node, so a hub with many edges is absorbed by
+partial aggregation and by AQE's splitting of skewed joins.
 """
 
 from __future__ import annotations
@@ -16,9 +17,6 @@ from pyspark.sql import functions as F
 from bazaar.functions import is_live
 from bazaar.session import cut_lineage
 
-MAX_ROUNDS = 1000
-
-
 def purchase_edges(fact_items: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct person-seller pairs of live order lines, as prefixed node names."""
     people = customers.select("customer_id", "customer_unique_id")
@@ -30,29 +28,48 @@ def purchase_edges(fact_items: DataFrame, customers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """For an undirected edge list (a, b): node, component (smallest node in it), component_size."""
-    both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    both = cut_lineage(both)
-    labels = cut_lineage(both.select(F.col("src").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_offer")), "dst")
-                   .groupBy("src").agg(F.min("_offer").alias("_best")))
-        updated = (labels.join(offered, labels.node == offered.src, "left")
-                   .select("node", F.least("label", "_best").alias("label"),
-                           (F.col("_best") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+def _linked_to_least(neighbours: DataFrame) -> DataFrame:
+    """``neighbours`` (node, other) with ``least``, the smallest of the node and all its neighbours."""
+    least = neighbours.groupBy("node").agg(F.min("other").alias("_other"))
+    return (neighbours.join(least, "node")
+            .select("node", "other", F.least("node", "_other").alias("least")))
+
+
+def _large_step(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    return (_linked_to_least(both).where(F.col("other") > F.col("node"))
+            .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
+
+
+def _small_step(edges: DataFrame) -> DataFrame:
+    """``edges`` must point from the larger node to the smaller one, as the large step leaves them."""
+    linked = _linked_to_least(edges)
+    moved = linked.where(F.col("other") != F.col("least")).select(F.col("other").alias("node"), F.col("least").alias("other"))
+    return moved.unionByName(linked.select("node", F.col("least").alias("other"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For an undirected edge list (a, b): node, component (smallest node in it), component_size.
+
+    Edges with a null end are left out; an edge from a node to itself makes a component of one.
+    """
+    known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    alone = known.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"), F.col("a").alias("component"))
+    links = cut_lineage(known.where(F.col("a") != F.col("b"))
+                        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("node", F.col("label").alias("component"), "component_size"))
+        before = state
+        links = cut_lineage(_small_step(_large_step(links)))
+    members = links.select("node", F.col("other").alias("component"))
+    roots = links.select(F.col("other").alias("node"), F.col("other").alias("component"))
+    labels = members.unionByName(roots).distinct()
+    labels = labels.unionByName(alone.distinct().join(labels.select("node"), "node", "left_anti"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
 def buyer_seller_components(fact_items: DataFrame, customers: DataFrame) -> DataFrame:
