@@ -23,13 +23,18 @@ from pyspark.sql import functions as F
 from bazaar.llm.sampling import stored
 
 #: Token ids remembered per worker, so that common words are tokenized once.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
+_MARKS = ".,;:!?|%&$*#"
 #: White space to Python, but not to every tokenizer.
 _DOUBTFUL = ("\x1c", "\x1d", "\x1e", "\x1f", "\x85")
 
 
 class TokenIds(dict):
-    """Little-endian 32-bit token ids of text chunks between white space, which tokenizers of words never join."""
+    """Little-endian 32-bit token ids of text chunks between white space, which tokenizers of words never join.
+
+    If the tokenizer ignores case and parts words from the marks after them, as most do, a chunk
+    that is new only by its capitals or marks is put together from what is known.
+    """
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -37,9 +42,17 @@ class TokenIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.parts = self._ids("Word,") == self._ids("word") + self._ids(",") and self._ids("ÄB") == self._ids("äb")
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        if self.parts and max(chunk) < "\u0180" and (core := chunk.rstrip(_MARKS).lower()) and core != chunk and core[-1].isalpha():
+            marks = chunk[len(chunk.rstrip(_MARKS)):]
+            ids = self[core] + (self[marks] if marks else b"")
+        else:
+            ids = self._ids(chunk)
         if len(self) < REMEMBERED and len(chunk) < 64:
             self[chunk] = ids
         return ids
@@ -48,7 +61,7 @@ class TokenIds(dict):
         if not isinstance(text, str):
             return b""
         if any(c in text for c in _DOUBTFUL):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._ids(text)
         return b"".join(map(self.__getitem__, text.split()))
 
 
