@@ -160,7 +160,7 @@ def _learned_stems(texts: list, toxic: np.ndarray) -> dict[int, float]:
     return dict(zip(stems[kept].tolist(), odds[kept].tolist()))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 8000, max_chars: int = 20_000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 5000, max_chars: int = 20_000) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) marked 0 or 1 in ``labels`` (doc_id, toxic); null labels are left out.
 
     ``rows`` and ``max_chars`` bound the training sample. Without labels of both kinds only the known words count.
