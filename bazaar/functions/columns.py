@@ -48,8 +48,11 @@ def upper_trim(c: str | Column) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    """Exact two-place money; a value that does not parse fails the job under ANSI casts."""
-    return col(c).cast(MONEY)
+    """Exact two-place money; a value that does not parse, or has a third decimal, fails the job."""
+    exact = col(c).cast("decimal(38,18)")
+    rounded = exact.cast(MONEY)
+    wrong = F.raise_error(F.concat(F.lit("amount with more than two decimals: "), col(c).cast("string"))).cast(MONEY)
+    return F.when(exact != rounded, wrong).otherwise(rounded)
 
 
 def ts(c: str | Column) -> Column:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import exact_mean, haversine_km, is_completed, mean, share_true
-from bazaar.operators.lookup import bounded_broadcast
-from bazaar.operators.star import MAX_CENTROIDS
 from bazaar.session import cut_lineage
 
 DISTANCE_BANDS_KM = (0, 100, 500, 1000, 2000)
@@ -18,8 +16,7 @@ def zip_centroid_refined(points: DataFrame, max_km: float = 50.0, max_rounds: in
 
     ``points`` are the in-box points (zip_code_prefix, lat, lng). Each round
     recomputes the centroids of the kept points, drops the far points, and stops
-    when a round drops nothing or after ``max_rounds`` rounds. Centroids are one
-    row per zip, broadcast when their number is within bound.
+    when a round drops nothing or after ``max_rounds`` rounds.
     """
     kept = cut_lineage(points.select("zip_code_prefix", "lat", "lng"))
     original = kept.groupBy("zip_code_prefix").agg(F.count(F.lit(1)).alias("_start"))
@@ -28,7 +25,7 @@ def zip_centroid_refined(points: DataFrame, max_km: float = 50.0, max_rounds: in
         rounds += 1
         centroids = (kept.groupBy("zip_code_prefix")
                      .agg(F.avg("lat").alias("_clat"), F.avg("lng").alias("_clng")))
-        with_dist = kept.join(bounded_broadcast(centroids, MAX_CENTROIDS), "zip_code_prefix")
+        with_dist = kept.join(centroids, "zip_code_prefix")
         near = haversine_km("lat", "lng", "_clat", "_clng") <= F.lit(max_km)
         far_count = with_dist.where(~near).limit(1).count()
         if far_count == 0:

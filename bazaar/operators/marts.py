@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bazaar.functions import (
     MONEY, exact_mean, is_completed, is_delivered, is_live, mean, money_sum, month_start, share_true,
 )
-from bazaar.operators.ordering import with_ntile
+from bazaar.operators.ordering import ntile_from_position, with_global_position
+from bazaar.session import cut_lineage
 
 TOP_PRODUCTS_N = 50
 TILES = 4
@@ -21,7 +22,7 @@ def monthly_sales(fact_orders: DataFrame) -> DataFrame:
     """
     live = fact_orders.where(is_live())
     return (live.groupBy(month_start("purchase_date").alias("month_start"))
-            .agg(F.countDistinct("order_id").alias("orders"),
+            .agg(F.count("order_id").alias("orders"),  # an order is one row of the fact
                  F.countDistinct("customer_unique_id").alias("customers"),
                  F.sum("item_count").cast("bigint").alias("items_sold"),
                  money_sum("gross_merchandise_value").alias("gross_merchandise_value"),
@@ -60,21 +61,15 @@ def top_products_monthly(fact_items: DataFrame, products: DataFrame, n: int = TO
 
 def category_region_sales(fact_items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Live-line units, orders and revenue per month, product category and buyer state.
-
-    Lines are first reduced to one row per (month, product, buyer, order), which
-    shrinks repeated products within an order before the two lookups.
     """
-    reduced = (live_lines(fact_items)
-               .groupBy("month_start", "product_id", "customer_id", "order_id")
-               .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")))
-    enriched = (reduced
+    enriched = (live_lines(fact_items)
                 .join(products.select("product_id", "category"), "product_id", "left")
                 .join(customers.select("customer_id", F.col("state").alias("customer_state")),
                       "customer_id", "left"))
     return (enriched.groupBy("month_start", "category", "customer_state")
-            .agg(F.sum("units").cast("bigint").alias("units_sold"),
+            .agg(F.count(F.lit(1)).alias("units_sold"),
                  F.countDistinct("order_id").alias("orders"),
-                 F.sum("revenue").cast(MONEY).alias("revenue")))
+                 money_sum("price").alias("revenue")))
 
 
 def customer_lifetime(fact_orders: DataFrame) -> DataFrame:
@@ -103,17 +98,45 @@ def segment(r: str = "r_score", m: str = "m_score", orders: str = "order_count")
             .otherwise("standard"))
 
 
+def _order_key(value, person) -> F.Column:
+    """Ascending order by value and then person; nulls of either come last."""
+    return F.struct(value.isNull(), value, person.isNull(), person)
+
+
+def with_quartiles(people: DataFrame, scores: dict[str, F.Column], tiles: int, n_ranges: int | None = None) -> DataFrame:
+    """Add, for each score, the exact ``ntile(tiles)`` in ascending order, ties by person.
+
+    Only (score, value, person) is sorted, all scores in one pass, to find the person that ends
+    each tile; everybody else is compared with those few.
+    """
+    person = F.col("customer_unique_id")
+    named = [F.struct(F.lit(n).alias("score"), v.cast(MONEY).alias("value"), person.alias("person")) for n, v in scores.items()]
+    keys = people.select(F.inline(F.array(*named)))
+    order = [F.col("score"), F.col("value").asc_nulls_last(), F.col("person").asc_nulls_last()]
+    placed = with_global_position(keys, order, total="_rows", n_ranges=n_ranges)
+    size = (F.col("_rows") / len(scores)).cast("long")
+    inside = (F.col("position") - 1) % size + 1
+    ends = placed.withColumn("tile", ntile_from_position(inside, size, tiles)).where(
+        (inside == size) | (ntile_from_position(inside + 1, size, tiles) != F.col("tile")))
+    last = ends.where(F.col("tile") < tiles).select("score", "tile", "value", "person").collect()
+    for name, value in scores.items():
+        tile = F.lit(1)
+        for end in last:
+            if end["score"] == name:
+                edge = _order_key(F.lit(end["value"]).cast(MONEY), F.lit(end["person"]).cast("string"))
+                beyond = _order_key(value.cast(MONEY), person) > edge
+                tile = F.greatest(tile, F.when(beyond, F.lit(end["tile"] + 1)).otherwise(F.lit(1)))
+        people = people.withColumn(name, tile.cast("int"))
+    return people
+
+
 def customer_metrics(fact_orders: DataFrame, tiles: int = TILES, n_ranges: int | None = None) -> DataFrame:
     """Lifetime metrics, recency / frequency / monetary quartiles and a segment per person.
 
-    Each quartile is an exact ``ntile`` over all people with ties broken by the
-    person id, computed with range partitions instead of a one-task window.
+    Each quartile is an exact ``ntile`` over all people with ties broken by the person id.
     """
-    person = F.col("customer_unique_id").asc_nulls_last()
-    base = customer_lifetime(fact_orders)
-    scored = with_ntile(base, [F.col("recency_days").desc(), person], tiles, "r_score", n_ranges)
-    scored = with_ntile(scored, [F.col("order_count").asc(), person], tiles, "f_score", n_ranges)
-    scored = with_ntile(scored, [F.col("lifetime_value").asc(), person], tiles, "m_score", n_ranges)
+    scored = with_quartiles(cut_lineage(customer_lifetime(fact_orders)), {
+        "r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("lifetime_value")}, tiles, n_ranges)
     return scored.select(
         "customer_unique_id", "state", "order_count", "lifetime_value", "lifetime_merchandise_value",
         "avg_order_value", "first_purchase_date", "last_purchase_date", "avg_review_score",

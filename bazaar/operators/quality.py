@@ -59,6 +59,63 @@ ACCEPTED_VALUE_RULES: tuple[tuple[str, str, tuple], ...] = (
     ("customer_metrics", "customer_segment", CUSTOMER_SEGMENTS),
 )
 
+# The same kinds of rules for the stored dimensions, facts and marts.
+STORED_NOT_NULL_RULES = (
+    ("dim_date", ("date_day",)),
+    ("dim_customers", ("customer_id", "customer_unique_id")),
+    ("dim_sellers", ("seller_id",)),
+    ("dim_products", ("product_id", "category")),
+    ("fact_order_items", ("order_id", "product_id", "seller_id", "customer_id", "purchase_date", "total_item_value")),
+    ("fact_orders", ("order_id", "customer_id", "order_status", "purchase_date")),
+    ("customer_metrics", ("customer_unique_id", "lifetime_value")),
+    ("monthly_sales", ("month_start",)),
+    ("top_products_monthly", ("revenue_rank",)),
+    ("delivery_performance_by_state", ("customer_state",)),
+    ("seller_performance", ("seller_id",)),
+)
+STORED_UNIQUE_RULES = (
+    ("dim_date", ("date_day",)),
+    ("dim_customers", ("customer_id",)),
+    ("dim_sellers", ("seller_id",)),
+    ("dim_products", ("product_id",)),
+    ("fact_order_items", ("order_id", "order_item_id")),
+    ("fact_orders", ("order_id",)),
+    ("customer_metrics", ("customer_unique_id",)),
+    ("monthly_sales", ("month_start",)),
+    ("top_products_monthly", ("month_start", "product_id")),
+    ("category_region_sales", ("month_start", "category", "customer_state")),
+    ("delivery_performance_by_state", ("customer_state",)),
+    ("seller_performance", ("seller_id",)),
+)
+STORED_RELATIONSHIP_RULES = (
+    ("fact_order_items", "order_id", "fact_orders", "order_id"),
+    ("fact_order_items", "product_id", "dim_products", "product_id"),
+    ("fact_order_items", "seller_id", "dim_sellers", "seller_id"),
+    ("fact_order_items", "customer_id", "dim_customers", "customer_id"),
+    ("fact_order_items", "purchase_date", "dim_date", "date_day"),
+    ("fact_orders", "customer_id", "dim_customers", "customer_id"),
+)
+
+# What must hold besides the value ranges before exports are published.
+GATE_NOT_NULL_RULES = (
+    ("fact_orders", ("order_id", "customer_id", "purchased_at")),
+    ("fact_order_items", ("product_id", "seller_id")),
+    ("dim_customers", ("customer_unique_id",)),
+    ("dim_products", ("category",)),
+)
+GATE_UNIQUE_RULES = (
+    ("fact_orders", ("order_id",)),
+    ("fact_order_items", ("order_id", "order_item_id")),
+    ("dim_customers", ("customer_id",)),
+    ("dim_products", ("product_id",)),
+    ("monthly_sales", ("month_start",)),
+    ("customer_metrics", ("customer_unique_id",)),
+)
+GATE_VALUE_RULES = (
+    ("fact_orders", "order_status", ORDER_STATUSES),
+    ("customer_metrics", "customer_segment", CUSTOMER_SEGMENTS),
+)
+
 
 def not_null_violations(tables: dict[str, DataFrame], rules=NOT_NULL_RULES) -> DataFrame:
     """One row per (table, column): rows, null rows and whether there are none."""

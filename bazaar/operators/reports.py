@@ -48,7 +48,7 @@ def _kpi_rows(df: DataFrame, section: str, kpi: str, key: str | None, value: str
 
 
 def kpi_report(monthly: DataFrame, top: DataFrame, cr: DataFrame, cm: DataFrame, sp: DataFrame,
-               fact_orders: DataFrame, dp: DataFrame, window=sales.REPORT_WINDOW) -> DataFrame:
+               fact_orders: DataFrame, dp: DataFrame, gold_categories: DataFrame, window=sales.REPORT_WINDOW) -> DataFrame:
     """All sales and delivery KPIs as one long table, nested into a document on export."""
     peak = sales.peak_month(monthly, window)
     season = sales.seasonality(monthly, window)
@@ -64,6 +64,7 @@ def kpi_report(monthly: DataFrame, top: DataFrame, cr: DataFrame, cm: DataFrame,
     extremes = delivery.delivery_state_extremes(ranking)
     worst = delivery.worst_late_month(monthly, window)
     lateness = delivery.review_by_lateness(fact_orders)
+    segments = sales.segment_summary(cm)
     parts = [
         _kpi_rows(peak, "sales", "peak_month", None, "peak_revenue", "peak_month"),
         _kpi_rows(sales.revenue_by_year(monthly, window), "sales", "revenue_by_year", "year", "revenue"),
@@ -78,7 +79,10 @@ def kpi_report(monthly: DataFrame, top: DataFrame, cr: DataFrame, cm: DataFrame,
         _kpi_rows(gold, "sales", "gold_customers", None, "customers"),
         _kpi_rows(gold, "sales", "gold_value_share", None, "value_share"),
         _kpi_rows(sales.segment_top_states(cm), "sales", "gold_top_states", "state", "share"),
-        _kpi_rows(sales.segment_summary(cm), "sales", "segment_revenue_share", "customer_segment", "revenue_share"),
+        _kpi_rows(segments, "sales", "segment_revenue_share", "customer_segment", "revenue_share"),
+        _kpi_rows(segments, "sales", "segment_customers", "customer_segment", "customers"),
+        _kpi_rows(segments, "sales", "segment_avg_value", "customer_segment", "avg_ltv"),
+        _kpi_rows(gold_categories, "sales", "gold_top_categories", "category", "revenue"),
         _kpi_rows(share, "sales", "sellers_for_80pct", None, "sellers_needed"),
         _kpi_rows(share, "sales", "sellers_with_revenue", None, "seller_count"),
         _kpi_rows(national, "delivery", "avg_delivery_days", None, "avg_delivery_days"),

@@ -171,7 +171,7 @@ def segment_contribution(cm: DataFrame, segment: str = "gold") -> DataFrame:
     return cm.agg(
         F.lit(segment).alias("segment"),
         F.count_if(member).alias("customers"),
-        F.try_divide(F.sum(F.when(member, F.col("lifetime_value"))).cast("double"),
+        F.try_divide(F.sum(F.when(member, F.col("lifetime_value")).otherwise(0)).cast("double"),
                      F.sum("lifetime_value").cast("double")).alias("value_share"))
 
 
@@ -256,13 +256,11 @@ def star_revenue(fact_items: DataFrame, dates: DataFrame, products: DataFrame, c
     buyers drop. The calendar has one row per day between fixed bounds, so it is broadcast.
     """
     cal = F.broadcast(dates.select(F.col("date_day").alias("purchase_date"), "month_start"))
-    reduced = (fact_items.groupBy("purchase_date", "product_id", "customer_id")
-               .agg(F.sum("price").alias("_rev")))
-    return (reduced.join(cal, "purchase_date", "inner")
+    return (fact_items.join(cal, "purchase_date", "inner")
             .join(products.select("product_id", "category"), "product_id", "inner")
             .join(customers.select("customer_id", "state"), "customer_id", "inner")
             .groupBy("month_start", "category", "state")
-            .agg(F.sum("_rev").cast(MONEY).alias("revenue")))
+            .agg(money_sum("price").alias("revenue")))
 
 
 def payment_mix_monthly(payments: DataFrame, orders: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import lower_trim, money, ts, upper_trim, zip5
-from bazaar.operators.lookup import bounded_broadcast
 
 # The country's bounding box; geolocation points outside it are dropped.
 LAT_RANGE = (-34.0, 6.0)
@@ -110,14 +109,13 @@ def stg_order_reviews(reviews: DataFrame) -> DataFrame:
 def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Typed products with corrected column names, English category and volume.
 
-    The translation lookup is broadcast only after its size is checked; it is
-    keyed by the exact raw category name.
+    The translation is looked up by the exact raw category name.
     """
     names = translation.select(
         F.col("product_category_name").alias("_raw_name"),
         F.col("product_category_name_english").alias("_english"),
     )
-    joined = products.join(bounded_broadcast(names), F.col("product_category_name") == F.col("_raw_name"), "left")
+    joined = products.join(names, F.col("product_category_name") == F.col("_raw_name"), "left")
     length = F.col("product_length_cm").cast("double")
     height = F.col("product_height_cm").cast("double")
     width = F.col("product_width_cm").cast("double")

@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import MONEY, days_between
-from bazaar.operators.lookup import bounded_broadcast
-
-# Zip centroids are one row per five-character prefix, so the lookup is bounded by that domain.
-MAX_CENTROIDS = 200_000
 
 CALENDAR_START = "2016-01-01"
 CALENDAR_END = "2019-01-01"
@@ -19,7 +15,7 @@ CALENDAR_END = "2019-01-01"
 
 def _with_centroid(df: DataFrame, centroids: DataFrame) -> DataFrame:
     geo = centroids.select("zip_code_prefix", "lat", "lng")
-    return df.join(bounded_broadcast(geo, MAX_CENTROIDS), "zip_code_prefix", "left")
+    return df.join(geo, "zip_code_prefix", "left")
 
 
 def dim_customers(customers: DataFrame, centroids: DataFrame) -> DataFrame:

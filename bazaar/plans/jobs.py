@@ -253,7 +253,7 @@ def range_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def row_count_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.row_count_check(_wh(spark, raw_dir).fact_orders)
+    return quality.row_count_check(_wh(spark, raw_dir).stg_orders)
 
 
 def delivered_without_date(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -332,7 +332,8 @@ def kpi_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = _wh(spark, raw_dir)
     return reports.kpi_report(w.monthly_sales, w.top_products_monthly, w.category_region_sales,
                               w.customer_metrics, w.seller_performance, w.fact_orders,
-                              w.delivery_performance_by_state)
+                              w.delivery_performance_by_state, sales.segment_top_categories(
+                                  w.fact_order_items, w.dim_customers, w.customer_metrics, w.dim_products))
 
 
 # Loading, building and publishing. Each run writes into a fresh folder under the

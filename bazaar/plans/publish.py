@@ -40,6 +40,7 @@ def warehouse_build(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str =
     w = warehouse or Warehouse(spark, raw_dir, fmt)
     for name in STAGING:
         w.table(name).createOrReplaceTempView(name)
+        w.table(name).write.format("noop").mode("overwrite").save()  # a value that can't be cast stops the build here
     counts = [(name, publish(w, name, out_dir)) for name in STORED]
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
@@ -49,6 +50,17 @@ EXPORTS = ("monthly_sales", "category_by_state_revenue", "customer_segments",
            "gold_customer_categories", "top50_sellers", "delivery_by_state")
 
 
+# Rows of each export follow these columns; a minus sign means largest first.
+EXPORT_ORDER = {
+    "monthly_sales": ["month_start"],
+    "category_by_state_revenue": ["category", "customer_state"],
+    "customer_segments": ["-revenue", "customer_segment"],
+    "gold_customer_categories": ["-revenue", "category"],
+    "top50_sellers": ["seller_rank"],
+    "delivery_by_state": ["slow_rank"],
+}
+
+
 def export_frames(w: Warehouse) -> dict[str, DataFrame]:
     """The six exported result sets, each sorted as its analysis states."""
     return {
@@ -71,28 +83,25 @@ def rounded(df: DataFrame, digits: int = 3) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def export_csv(df: DataFrame, path: str, digits: int = 3) -> int:
-    """Write a small sorted result as one headered CSV file; returns the rows written.
-
-    Exports are bounded report tables (top-k lists, months, states), so a single
-    output file keeps their order.
-    """
-    out = rounded(df, digits)
-    out.coalesce(1).write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
-    return out.count()
+def export_csv(df: DataFrame, path: str, order: list[str], digits: int = 3) -> int:
+    """Write a small report table as one headered CSV file in the given order; returns the rows written."""
+    rounded(df.repartition(1).sortWithinPartitions(*(F.desc(c[1:]) if c[0] == "-" else F.asc(c) for c in order)), digits).write.mode("overwrite").option(
+        "header", "true").option("escape", '"').csv(path)
+    return df.sparkSession.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).count()
 
 
 def export_json(df: DataFrame, path: str) -> int:
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    return df.count()
+    return df.sparkSession.read.text(path).count()
 
 
 def analysis_exports(w: Warehouse, out_dir: str) -> DataFrame:
     """Write the six CSV exports and the KPI JSON document; returns (export, rows)."""
-    counts = [(name, export_csv(df, join_path(out_dir, name))) for name, df in export_frames(w).items()]
+    counts = [(name, export_csv(df, join_path(out_dir, name), EXPORT_ORDER[name])) for name, df in export_frames(w).items()]
     kpis = reports.kpi_report(w.monthly_sales, w.top_products_monthly, w.category_region_sales,
                               w.customer_metrics, w.seller_performance, w.fact_orders,
-                              w.delivery_performance_by_state)
+                              w.delivery_performance_by_state, sales.segment_top_categories(
+                                  w.fact_order_items, w.dim_customers, w.customer_metrics, w.dim_products))
     counts.append(("kpis", export_json(reports.kpi_document(kpis), join_path(out_dir, "kpis"))))
     schema = T.StructType([T.StructField("export", T.StringType(), False),
                            T.StructField("rows", T.LongType(), False)])
@@ -145,14 +154,14 @@ def dataset_row_counts(spark: SparkSession, export_dir: str) -> DataFrame:
 # Quality: (check, severity). Warnings never stop a run.
 def warehouse_tests(w: Warehouse) -> DataFrame:
     """The build's tests as one table: check, detail, violations, severity and status."""
-    tables = {n: w.table(n) for n in STAGING + ("customer_metrics",)}
-    nn = quality.not_null_violations(tables).select(
+    tables = {n: w.table(n) for n in STAGING + STORED}
+    nn = quality.not_null_violations(tables, quality.NOT_NULL_RULES + quality.STORED_NOT_NULL_RULES).select(
         F.lit("not_null").alias("check"), F.concat_ws(".", "table_name", "column_name").alias("detail"),
         F.col("null_rows").alias("violations"), F.lit("error").alias("severity"))
-    uq = quality.unique_violations(tables).select(
+    uq = quality.unique_violations(tables, quality.UNIQUE_RULES + quality.STORED_UNIQUE_RULES).select(
         F.lit("unique").alias("check"), F.concat_ws(".", "table_name", "key_columns").alias("detail"),
         F.col("repeated_keys").alias("violations"), F.lit("error").alias("severity"))
-    rel = quality.orphan_references(tables).select(
+    rel = quality.orphan_references(tables, quality.RELATIONSHIP_RULES + quality.STORED_RELATIONSHIP_RULES).select(
         F.lit("relationship").alias("check"), F.concat_ws(" -> ", "child", "parent").alias("detail"),
         F.col("orphan_rows").alias("violations"), F.lit("error").alias("severity"))
     rules = {f"{t}.{c}" for t, c, _ in quality.ACCEPTED_VALUE_RULES}
@@ -181,23 +190,39 @@ def warehouse_tests(w: Warehouse) -> DataFrame:
         .when(F.col("severity") == "warn", "warn").otherwise("fail"))
 
 
-def quality_gate(w: Warehouse, row_bounds: tuple[int, int] = (90_000, 120_000)) -> DataFrame:
-    """Per built table: checks run, failed checks and success, from the range and size rules."""
+def quality_gate(w: Warehouse, row_bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Per built table: rows, checks run, failed checks and success.
+
+    The size of the order fact is checked only against ``row_bounds`` that the caller gives.
+    """
     rules = quality.default_range_rules()
-    table_of = {r.name: r.table for r in rules}
-    ranges = quality.range_violations({r.table: w.table(r.table) for r in rules}, rules)
-    mapping = F.create_map(*[x for k, v in table_of.items() for x in (F.lit(k), F.lit(v))])
-    per_rule = ranges.select(mapping[F.col("rule")].alias("table_name"), "rule", "passed")
-    size = quality.row_count_check(w.fact_orders, "fact_orders", *row_bounds).select(
-        "table_name", F.lit("row_count").alias("rule"), "passed")
-    return (per_rule.unionByName(size).groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("checks"),
-                 F.bool_and("passed").alias("success"),
-                 F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("rule")))).alias("failed_checks")))
+    names = sorted({r.table for r in rules} | {r[0] for r in quality.GATE_UNIQUE_RULES})
+    tables = {n: w.table(n) for n in names}
+    table_of = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.table)])
+    results = [
+        quality.range_violations(tables, rules).select(table_of[F.col("rule")].alias("table_name"), "rule", "passed"),
+        quality.not_null_violations(tables, quality.GATE_NOT_NULL_RULES).select(
+            "table_name", F.concat(F.lit("not_null "), "column_name").alias("rule"), "passed"),
+        quality.unique_violations(tables, quality.GATE_UNIQUE_RULES).select(
+            "table_name", F.concat(F.lit("unique "), "key_columns").alias("rule"), F.col("repeated_keys") == 0),
+    ]
+    for table, column, values in quality.GATE_VALUE_RULES:
+        odd = tables[table].where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+        results.append(odd.agg(F.lit(table).alias("table_name"), F.lit(f"values {column}").alias("rule"),
+                               (F.count(F.lit(1)) == 0).alias("passed")))
+    if row_bounds:
+        results.append(quality.row_count_check(w.fact_orders, "fact_orders", *row_bounds).select(
+            "table_name", F.lit("row_count").alias("rule"), "passed"))
+    sizes = reduce(DataFrame.union, [t.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows")) for n, t in tables.items()])
+    checks = (reduce(DataFrame.union, results).groupBy("table_name")
+              .agg(F.count(F.lit(1)).alias("checks"),
+                   F.bool_and("passed").alias("success"),
+                   F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("rule")))).alias("failed_checks")))
+    return checks.join(sizes, "table_name").select("table_name", "rows", "checks", "success", "failed_checks")
 
 
 def gated_refresh(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet",
-                  row_bounds: tuple[int, int] = (90_000, 120_000)) -> DataFrame:
+                  row_bounds: tuple[int, int] | None = None) -> DataFrame:
     """Load, build, test, gate, and publish exports only when no error-level check fails.
 
     Built tables are replaced before the gate runs; the gate guards only the

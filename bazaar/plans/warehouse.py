@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import marts, staging, star
+from bazaar.session import join_path
 from bazaar.sources.raw import RawTables
 
 STAGING = ("stg_customers", "stg_sellers", "stg_orders", "stg_order_items",
@@ -36,6 +37,20 @@ class Warehouse:
         self.calendar = calendar
         self.top_n = top_n
 
+    @classmethod
+    def open(cls, spark: SparkSession, built_dir: str) -> Warehouse:
+        """A warehouse built before: every stored table is read from ``built_dir``, nothing is computed again."""
+        w = cls(spark, built_dir)
+        for name in STORED:
+            w.__dict__[name] = spark.read.parquet(join_path(built_dir, name))
+        return w
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL in which the stored tables go by their names."""
+        for name in STORED:
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def table(self, name: str) -> DataFrame:
         if name not in STAGING + STORED:
             raise KeyError(name)

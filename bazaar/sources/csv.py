@@ -37,6 +37,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, multiline: bool | N
         multiline = table in MULTILINE_TABLES
     return (spark.read.options(**CSV_OPTIONS)
             .option("mode", "FAILFAST")
+            .option("enforceSchema", "false")  # a header in another order fails instead of mixing columns up
             .option("multiLine", str(bool(multiline)).lower())
             .schema(raw_schema(table))
             .csv(path))

@@ -57,13 +57,14 @@ def raw_path(raw_dir: str, table: str, fmt: str = "parquet") -> str:
     return join_path(raw_dir, f"{table}.{fmt}")
 
 
-def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet", file: str | None = None) -> DataFrame:
     """One raw table with exactly its declared string columns, selected by name.
 
     Parquet is read with the all-string schema, so an extra column in the file is
-    ignored and a wrongly typed one fails instead of being coerced.
+    ignored and a wrongly typed one fails instead of being coerced. ``file`` names the
+    file or folder in ``raw_dir`` if it is not called after the table.
     """
-    path = raw_path(raw_dir, table, fmt)
+    path = join_path(raw_dir, file) if file else raw_path(raw_dir, table, fmt)
     if fmt == "parquet":
         return spark.read.schema(raw_schema(table)).parquet(path)
     if fmt == "csv":

@@ -33,18 +33,30 @@ REVIEW_COLUMNS = ("review_id", "review_score", "review_comment_title", "review_c
                   "review_created_at", "review_answered_at")
 
 
+def _seconds(t: F.Column) -> F.Column:
+    """Seconds since a fixed time without a zone, so that the session's zone and its clock changes play no part."""
+    return (F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 86_400
+            + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
+
+
+def arrived(*latest: str) -> F.Column:
+    """When a row arrived: its micro-batch and, within it, the row whose times are latest."""
+    return F.struct(F.current_timestamp().alias("batch"), *[F.coalesce(_seconds(F.col(c)), F.lit(0)).alias(c) for c in latest])
+
+
 def review_rank_key() -> F.Column:
     """Smaller is preferred: answered before unanswered, later answers first, then smallest id."""
     answered = F.col("review_answered_at")
     return F.struct(answered.isNull().alias("unanswered"),
-                    (-F.unix_micros(answered.cast("timestamp"))).alias("newest_first"),
+                    (-_seconds(answered)).alias("newest_first"),
                     F.col("review_id").alias("review_id"))
 
 
 def _events(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """The four order-keyed streams in one schema; columns a row does not carry are null."""
     typed_orders = staging.stg_orders(orders).select(
-        "order_id", *ORDER_COLUMNS, F.lit(1).alias("_is_order"))
+        "order_id", F.struct(*ORDER_COLUMNS).alias("_order"),
+        arrived("delivered_to_customer_at", "delivered_to_carrier_at", "approved_at").alias("_arrived"))
     typed_items = staging.stg_order_items(items).select(
         "order_id", F.lit(1).alias("_is_item"), "price", "freight_value")
     typed_payments = staging.stg_order_payments(payments).select(
@@ -56,10 +68,9 @@ def _events(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: D
 
 
 def order_state(events: DataFrame) -> DataFrame:
-    """Per order: its row (once it has arrived), line and payment totals, and the preferred review's score."""
+    """Per order: its newest row (once one has arrived), line and payment totals, and the preferred review's score."""
     return events.groupBy("order_id").agg(
-        F.max("_is_order").alias("_has_order"),
-        *[F.max(c).alias(c) for c in ORDER_COLUMNS],
+        F.max_by("_order", "_arrived").alias("_order"),
         F.sum("_is_item").cast("bigint").alias("item_count"),
         F.sum("price").cast(MONEY).alias("gross_merchandise_value"),
         F.sum("freight_value").cast(MONEY).alias("freight_value"),
@@ -71,10 +82,11 @@ def order_state(events: DataFrame) -> DataFrame:
 
 
 def buyer_state(customers: DataFrame) -> DataFrame:
-    """Per buyer row (one per order): the cleaned attributes."""
+    """Per buyer: the cleaned attributes of the newest row."""
     clean = staging.stg_customers(customers)
-    return clean.groupBy("customer_id").agg(
-        *[F.max(c).alias(c) for c in ("customer_unique_id", "zip_code_prefix", "city", "state")])
+    columns = ("customer_unique_id", "zip_code_prefix", "city", "state")
+    return (clean.select("customer_id", F.struct(*columns).alias("_row"), arrived().alias("_arrived"))
+            .groupBy("customer_id").agg(F.max_by("_row", "_arrived").alias("_buyer")))
 
 
 def review_state(reviews: DataFrame) -> DataFrame:
@@ -124,8 +136,9 @@ class StreamedWarehouse:
 
     # Published tables
     def fact_orders(self) -> DataFrame:
-        orders = latest(self.spark, self._table("orders"), ["order_id"]).where(F.col("_has_order") == 1)
-        buyers = latest(self.spark, self._table("buyers"), ["customer_id"])
+        orders = (latest(self.spark, self._table("orders"), ["order_id"]).where(F.col("_order").isNotNull())
+                  .select("*", "_order.*"))
+        buyers = latest(self.spark, self._table("buyers"), ["customer_id"]).select("customer_id", "_buyer.*")
         return star.assemble_fact_orders(
             orders.select("order_id", *ORDER_COLUMNS), buyers,
             orders.select("order_id", "item_count", "gross_merchandise_value", "freight_value",

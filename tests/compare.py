@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with the same relation computed by DuckDB."""
+"""Helpers that compare a Spark result with expected rows."""
 
 from __future__ import annotations
 
@@ -58,14 +58,3 @@ def rows_equal(spark_rows, duck_rows, columns, rel=1e-9):
             if not _close(x, y, rel):
                 return False, f"row {i} column {c}: {x!r} != {y!r}\n spark={a}\n duck={b}"
     return True, ""
-
-
-def compare_with_sql(df, sql: str, data_dir: str, rel=1e-9):
-    cols = df.columns
-    spark_rows = [tuple(r) for r in df.collect()]
-    con = duck_connection(data_dir)
-    res = con.execute(sql)
-    duck_cols = [d[0] for d in res.description]
-    duck_rows = res.fetchall()
-    assert duck_cols == cols, f"columns differ: {cols} vs {duck_cols}"
-    return rows_equal(spark_rows, duck_rows, cols, rel)

@@ -10,9 +10,7 @@ sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd samples (required, no default)."""
-    return os.environ["TEST_DATA_DIR"]
+from samples import data_root
 
 
 @pytest.fixture(scope="session")

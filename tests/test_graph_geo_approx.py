@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import EARTH_RADIUS_KM
 from bazaar.operators import approx, geo, graph, marts
 from bazaar.plans.warehouse import Warehouse
-from conftest import data_root
+from samples import data_root
 
 
 def _union_find(edges):

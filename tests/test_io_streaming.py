@@ -18,7 +18,7 @@ from bazaar.sources.landing import raw_load
 from bazaar.sources.raw import RAW_TABLES, raw_schema, read_raw
 from bazaar.streaming import maintained
 from compare import rows_equal
-from conftest import data_root
+from samples import data_root
 
 
 def fresh():
@@ -88,12 +88,22 @@ def test_exports_round_trip(spark):
     assert months == sorted(months)
 
 
-def test_gate_failure_writes_report_not_exports(spark):
+def test_refresh_publishes_unless_a_check_fails(spark):
+    src = os.path.join(data_root(), "sf0.001")
+    rows = {r.output: r for r in publish.gated_refresh(spark, src, fresh()).collect()}
+    assert all(r.written for r in rows.values()) and rows["kpis"].rows == 1
     out = fresh()
-    rows = {r.output: r for r in publish.gated_refresh(spark, os.path.join(data_root(), "sf0.001"), out).collect()}
+    rows = {r.output: r for r in publish.gated_refresh(spark, src, out, row_bounds=(90_000, 120_000)).collect()}
     assert rows["fact_orders"].written and not rows["kpis"].written and rows["kpis"].rows is None
-    assert spark.read.json(join_path(out, "quality")).count() == 1
-    assert not os.path.exists(os.path.join(out, "exports"))
+    assert spark.read.json(os.path.join(out, "quality")).count() == 1
+
+
+def test_built_warehouse_opens_and_answers_sql(spark):
+    out = fresh()
+    publish.warehouse_build(spark, os.path.join(data_root(), "sf0.001"), out)
+    w = Warehouse.open(spark, out)
+    assert w.sql("select count(*) from fact_orders").first()[0] == w.fact_orders.count() > 0
+    assert "Generate" not in w.monthly_sales._jdf.queryExecution().toString()
 
 
 def _split(spark, src, table, folder, parts):

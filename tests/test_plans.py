@@ -5,7 +5,7 @@ import os
 import pytest
 
 from bazaar.plans import jobs
-from conftest import data_root
+from samples import data_root
 
 PLANNED = ["fact_orders", "monthly_sales", "top_products_monthly", "category_region_sales",
            "seller_performance", "delivery_performance_by_state", "star_revenue", "payment_mix_monthly",
