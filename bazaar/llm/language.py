@@ -30,6 +30,7 @@ def _letters(texts: list) -> tuple[np.ndarray, np.ndarray]:
     codes, begins = code_points([t.lower() if isinstance(t, str) else "" for t in texts])
     letter = char_class(codes, "isalpha")
     keep = letter | np.concatenate([[True], letter[:-1]])
+    keep[begins[1:] - 1] = True  # every text has one element at least
     kept = np.concatenate([[0], np.cumsum(keep)])
     return np.where(letter, codes, 0)[keep].astype(np.uint32), kept[begins]
 

@@ -3,10 +3,10 @@
 Documents longer than a sequence are cut into full pieces; everything else stays
 whole. Each partition packs its pieces best-fit decreasing, and lower bounds
 from dual feasible functions certify how few sequences it could have used.
-Partitions that reach their bound are done. The others keep their full
-sequences, exchange the documents of all sequences with gaps and pack again, in
-half as many partitions each round, until one round brings them to the bound or
-a single partition is left.
+Partitions that reach their bound without gaps are done. The others keep their
+full sequences, exchange the documents of all sequences with gaps and pack
+again, in as few partitions as those documents fill, until one partition holds
+them all or a round no longer helps.
 """
 
 from __future__ import annotations
@@ -141,7 +141,7 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return int((full + -(-middle // capacity)).max(initial=0))
 
 
-def packed(pieces: DataFrame, capacity: int, group_rows: int = 250_000, seed: int = 0) -> DataFrame:
+def packed(pieces: DataFrame, capacity: int, group_rows: int = 250_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: every piece in one sequence, offsets from 0 without gaps.
 
     ``pieces`` needs ``length`` from 1 to ``capacity``; other columns are kept. ``group_rows`` is the
@@ -159,24 +159,28 @@ def packed(pieces: DataFrame, capacity: int, group_rows: int = 250_000, seed: in
             bins, offsets = best_fit(lengths, capacity)
             used = bins.max(initial=-1) + 1
             full = np.bincount(bins, lengths, used) >= capacity
-            certified = last or used == fewest_bins(lengths, capacity)
+            certified = last or used == fewest_bins(lengths, capacity) == -(-int(lengths.sum()) // capacity)
             sequence = (round_number << 56 | int(key[0]) << 32) + bins
             return rows.assign(sequence_id=sequence, offset=offsets, done=full[bins] | certified)
 
         return apply
 
     open_rows, finished, round_number = stored(pieces.select(*names), "pieces"), [], 0
-    groups = None
+    before = float("inf")
     while True:
         left = open_rows.count()
-        groups = max(1, -(-left // group_rows)) if groups is None else max(1, min(groups // 2, -(-left // group_rows)))
-        # The row's place in the stored table spreads rows that repeat, too.
-        group = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed + round_number)), F.lit(groups)).cast("int")
-        result = stored(open_rows.withColumn("_group", group).groupBy("_group").applyInPandas(
-            pack(round_number, groups == 1), schema), "packing")
+        groups = max(1, -(-left // group_rows))
+        last = groups == 1 or left > 0.9 * before
+        before = left
+        # Sorted by length and dealt in turn, every partition gets the same mix of lengths. All columns
+        # take part in the order, so a task that runs again deals the same way.
+        mixed = open_rows.orderBy("length", *(n for n in names if n != "length")) if groups > 1 else open_rows
+        group = (F.monotonically_increasing_id() % groups).cast("int")
+        result = stored(mixed.withColumn("_group", group).groupBy("_group").applyInPandas(
+            pack(round_number, last), schema), "packing")
         finished.append(result.where("done").drop("done"))
         open_rows = result.where("not done").drop("done", "sequence_id", "offset")
-        if groups == 1 or open_rows.isEmpty():
+        if last or open_rows.isEmpty():
             break
         round_number += 1
     out = finished[0]
