@@ -6,11 +6,11 @@ their signatures a few values at a time, and a pair is dropped as soon as the
 posterior probability that it reaches the threshold falls below a tolerance;
 the pairs that remain are verified on the n-grams themselves.
 
-A bucket is searched like a graph: from each text to those not yet reached. Its
-connected groups are found whole, yet a group of n copies costs about n
-comparisons and gives n - 1 links instead of all its pairs. Buckets with equal
-members are searched once, and a bucket too large for a task is split into
-blocks, of which every pair is searched.
+Every pair is compared in one bucket only, the least of those that both texts
+are in, and buckets with equal members are searched once. A large bucket is
+split into blocks, of which every pair is searched. A task counts each text's
+links and returns only as many of them as connect what they connect, so all
+links are counted and a group of n similar texts still gives about n rows.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ VALUES = BANDS * BAND_SIZE
 STEP = 20
 #: A pair is dropped when it reaches the threshold with less than this probability.
 TOLERANCE = 1e-4
-#: Characters of text in a block of a bucket.
-BLOCK_CHARS = 16_000_000
+#: Characters and texts in a block of a bucket.
+BLOCK_CHARS, BLOCK_TEXTS = 16_000_000, 5_000
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -51,6 +51,14 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _bands(values: np.ndarray) -> np.ndarray:
+    """Each text's bucket of every band."""
+    bands = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(values), 1), np.uint64)
+    for k in range(BAND_SIZE):
+        bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + values[:, k::BAND_SIZE])
+    return bands.view(np.int64)
+
+
 def least_matches(threshold: float, tolerance: float = TOLERANCE) -> dict[int, int]:
     """For each number of compared values, the fewest matches with which a pair may still reach ``threshold``.
 
@@ -77,56 +85,98 @@ def _sketched(texts: DataFrame, size: int) -> DataFrame:
                 w = words(found[part])
                 values = signatures(*runs(w.hashes, w.bounds, size))
                 some = np.flatnonzero(np.diff(w.bounds) > 0)
-                bands = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(some), 1), np.uint64)
-                for k in range(BAND_SIZE):
-                    bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + values[some, k::BAND_SIZE])
                 rows = frame.iloc[part].iloc[some]
                 yield pd.DataFrame({"text_key": rows["text_key"], "row_key": rows["row_key"], "chars": rows["text"].str.len(),
-                                    "bands": list(bands.view(np.int64)), "signature": [v.tobytes() for v in values[some]]})
+                                    "bands": list(_bands(values[some])), "signature": [v.tobytes() for v in values[some]]})
 
     return texts.mapInPandas(apply, "text_key string, row_key long, chars long, bands array<long>, signature binary")
 
 
+class Overlaps:
+    """How many n-grams the texts of a block share.
+
+    An n-gram that many texts hold is a bit, and bits are compared 64 at a time; for a rare one, its texts are listed.
+    """
+
+    def __init__(self, grams: list[np.ndarray]):
+        self.counts = np.array([len(g) for g in grams])
+        text = np.repeat(np.arange(len(grams)), self.counts)
+        _, gram, held = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+        often = held > max(1, len(grams) // 256)
+        common = often[gram]
+        bit = (np.cumsum(often) - 1)[gram[common]]
+        self.bits = np.zeros((len(grams), often.sum() // 64 + 1), np.uint64)
+        place = text[common] * self.bits.shape[1] + bit // 64
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        if len(first):
+            self.bits.reshape(-1)[place[first]] = np.bitwise_or.reduceat(np.uint64(1) << (bit % 64).astype(np.uint64), first)
+        rare = (held[gram] > 1) & ~common
+        self.rare, text = gram[rare], text[rare]
+        self.own = np.searchsorted(text, np.arange(len(grams) + 1))
+        self.holders = text[np.argsort(self.rare, kind="stable")]
+        self.ends = np.cumsum(np.bincount(self.rare, minlength=len(held)))
+
+    def similarity(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Jaccard similarity of text ``x`` to each of ``others``."""
+        shared = np.bitwise_count(self.bits[others] & self.bits[x]).sum(axis=1, dtype=np.int64)
+        rare = self.rare[self.own[x]:self.own[x + 1]]
+        if len(rare):
+            lists = [self.holders[self.ends[g - 1] if g else 0:self.ends[g]] for g in rare]
+            shared += np.bincount(np.concatenate(lists), minlength=len(self.counts))[others]
+        return shared / (self.counts[others] + self.counts[x] - shared)
+
+
 def _search(size: int, threshold: float):
-    """Links of one block: enough of its pairs at or above ``threshold`` to connect all that such pairs connect."""
+    """Number of links per text of one block, and the texts it is ``joined`` to: enough of them to connect all linked texts."""
     least = least_matches(threshold)
 
     def apply(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("text_key").sort_values("text_key", ignore_index=True)
+        bucket, i, j = rows[["band", "i", "j"]].iloc[0]
+        rows = rows.drop_duplicates("text_key").sort_values(["own", "text_key"], ignore_index=True)
         keys, texts = rows["text_key"].to_numpy(), rows["text"].tolist()
         values = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), VALUES)
+        steps = [np.ascontiguousarray(values[:, n - STEP:n]) for n in least]
+        bands = np.ascontiguousarray(_bands(values).T)
         grams = []
         for part in batches(texts):
             w = words(texts[part])
             hashes, bounds = runs(w.hashes, w.bounds, size)
             grams += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-        counts = np.array([len(g) for g in grams])
-        waiting, links = np.arange(len(rows)), []
-        while len(waiting):
-            reached, waiting = [waiting[0]], waiting[1:]
-            while reached and len(waiting):
-                x = reached.pop()
-                near = waiting
-                for n, fewest in least.items():
-                    near = near[(values[near, :n] == values[x, :n]).sum(axis=1) >= fewest]
-                if not len(near):
-                    continue
-                shared = np.add.reduceat(np.isin(np.concatenate([grams[y] for y in near]), grams[x], assume_unique=False),
-                                         np.concatenate([[0], np.cumsum(counts[near])[:-1]]), dtype=np.int64)
-                similarity = shared / (counts[near] + counts[x] - shared)
-                good = similarity >= threshold
-                links += [(min(keys[x], keys[y]), max(keys[x], keys[y]), float(s)) for y, s in zip(near[good], similarity[good])]
-                reached += near[good].tolist()
-                waiting = np.setdiff1d(waiting, near[good], assume_unique=True)
-        return pd.DataFrame(links, columns=["a", "b", "similarity"])
+        overlaps = Overlaps(grams)
+        # Two parts of a bucket are compared with each other, a single one with itself.
+        ours = int((rows["own"] == i).sum())
+        other = ours if i != j else 0
+        links, group = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        joined = [[] for _ in keys]
+        for x in range(ours):
+            near = np.arange(max(other, x + 1), len(rows))
+            for k in np.flatnonzero(bands[:, x] < bucket):
+                near = near[bands[k, near] != bands[k, x]]
+            matches = np.zeros(len(near), np.int64)
+            for step, fewest in zip(steps, least.values()):
+                matches += np.count_nonzero(step[near] == step[x], axis=1)
+                near, matches = near[matches >= fewest], matches[matches >= fewest]
+            if not len(near):
+                continue
+            near = near[overlaps.similarity(x, near) >= threshold]
+            links[x] += len(near)
+            links[near] += 1
+            groups, first = np.unique(group[near], return_index=True)
+            new = groups != group[x]
+            if new.any():
+                joined[x] = keys[near[first[new]]].tolist()
+                group[np.isin(group, groups[new])] = group[x]
+        return pd.DataFrame({"text_key": keys, "links": links, "joined": joined})[links > 0]
 
     return apply
 
 
-def similar_links(documents: DataFrame, size: int = 5, threshold: float = 0.8, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Verified links (a, b, similarity) between different texts, named by their MD5.
+def linked_texts(documents: DataFrame, size: int = 5, threshold: float = 0.8, block_chars: int = BLOCK_CHARS,
+                 block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Different texts, named by their MD5, that are linked by a similarity of at least ``threshold``.
 
-    Texts that pairs at or above ``threshold`` connect are connected by links, too.
+    A text may have several rows, whose ``links`` add up to the number of other texts it is similar to.
+    ``joined`` names some of these; together they connect all texts that links connect.
     """
     texts = documents.where(F.col("text").isNotNull()).select(
         F.md5("text").alias("text_key"), F.xxhash64("doc_id").alias("row_key"), "text")
@@ -136,30 +186,30 @@ def similar_links(documents: DataFrame, size: int = 5, threshold: float = 0.8, b
     buckets = placed.groupBy("band").agg(
         F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"), F.min("text_key").alias("first"),
         F.bit_xor(F.xxhash64("text_key")).alias("members")).where("n > 1")
-    once = buckets.groupBy("n", "chars", "first", "members").agg(F.min("band").alias("band"))
-    parts = F.ceil(F.col("total") / block_chars).cast("int")
-    own = F.pmod(F.xxhash64("text_key"), F.greatest(parts, F.lit(1))).cast("int")
-    members = stored(placed.drop("chars").join(once.select("band", F.col("chars").alias("total")), "band")
-                     .select("band", "text_key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)).alias("other"))
-                     .select("band", "text_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "buckets")
+    parts = F.greatest(F.ceil(F.col("chars") / block_chars), F.ceil(F.col("n") / block_texts)).cast("int")
+    once = buckets.groupBy("n", "chars", "first", "members").agg(F.min("band").alias("band")).select("band", parts.alias("parts"))
+    own = F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int")
+    members = stored(placed.join(once, "band")
+                     .select("band", "text_key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+                     .select("band", "text_key", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "buckets")
     needed = sketches.select("text_key", "row_key", "signature").join(members.select("text_key").distinct(), "text_key")
     contents = texts.join(needed, ["text_key", "row_key"]).dropDuplicates(["text_key", "row_key"]).drop("row_key")
     found = members.join(contents, "text_key").groupBy("band", "i", "j").applyInPandas(
-        _search(size, threshold), "a string, b string, similarity double")
-    return stored(found.dropDuplicates(["a", "b"]), "links")
+        _search(size, threshold), "text_key string, links long, joined array<string>")
+    return stored(found, "links")
 
 
 def similar_groups(documents: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document (doc_id, text): doc_id, text_key, group_key, group_id and links.
 
     ``group_id`` is the smallest doc_id among all documents that equal texts and pairs at or above
-    ``threshold`` connect; ``links`` counts the verified links of the document's text to other texts.
+    ``threshold`` connect; ``links`` counts the other texts to which the document's text is similar.
     Texts with fewer than ``size`` words have one n-gram, all their words. Texts without words are
     similar only to equal ones, null texts to none.
     """
-    links = similar_links(documents, size, threshold)
-    degrees = (links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("links")))
-    connected = connected_components(links.select("a", "b")).select(F.col("node").alias("text_key"), "component")
+    linked = linked_texts(documents, size, threshold)
+    degrees = linked.groupBy("text_key").agg(F.sum("links").alias("links"))
+    connected = connected_components(linked.select(F.col("text_key").alias("a"), F.explode("joined").alias("b"))).select(F.col("node").alias("text_key"), "component")
     rows = documents.select("doc_id", F.md5("text").alias("text_key"))
     placed = (rows.join(connected.join(degrees, "text_key"), "text_key", "left")
               .withColumn("component", F.coalesce("component", "text_key")))

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, against brute force, exact round trips or held-out accuracy."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -171,30 +172,48 @@ def test_url_rules_and_model(spark):
     assert got[1].rule is None and [got[i].verdict for i in (2, 3, 4, 5)] == ["block", "allow", "allow", "allow"]
 
 
+def test_overlaps_equal_set_operations():
+    draw = np.random.default_rng(9)
+    grams = [np.unique(np.concatenate([draw.integers(0, 90, 40), draw.integers(100, 9000, n % 50)])).astype(np.uint64) for n in range(700)]
+    overlaps, others = similar_texts.Overlaps(grams), np.arange(1, 700, 3)
+    for x in (0, 5, 699):
+        expected = [len(set(grams[x]) & set(grams[y])) / len(set(grams[x]) | set(grams[y])) for y in others]
+        assert np.allclose(overlaps.similarity(x, others), expected)
+    assert len(overlaps.rare) and similar_texts.Overlaps([grams[0], grams[0] + np.uint64(9999)]).similarity(0, np.array([1])) == 0
+
+
 def test_similar_groups_equal_brute_force(spark):
     draw = random.Random(9)
     texts = list(ODD[:5]) + ["one two", "two one", "one two"]
-    for _ in range(25):
-        base = sentence(draw, draw.randint(20, 120)).split()
-        for _ in range(draw.randint(1, 6)):
+    for copies in [30, *(draw.randint(1, 6) for _ in range(25))]:
+        base = sentence(draw, draw.randint(20, 120) + 5 * copies).split()
+        for _ in range(copies):
             copy = list(base)
             for _ in range(draw.randint(0, 3)):
                 copy[draw.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
     grams = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := re.findall(r"[^\W_]+", (t or "").lower())) else set() for t in texts]
-    group = list(range(len(texts)))
+    group, partners = list(range(len(texts))), [set() for _ in texts]
     for i, j in itertools.combinations(range(len(texts)), 2):
         a, b = grams[i], grams[j]
         if texts[i] is not None and (texts[i] == texts[j] or a and len(a & b) >= 0.8 * len(a | b)):
+            partners[i].add(texts[j])
+            partners[j].add(texts[i])
             old, new = max(group[i], group[j]), min(group[i], group[j])
             group = [new if g == old else g for g in group]
     rows = documents(spark, texts)
-    assert {r.doc_id: r.group_id for r in similar_texts.similar_groups(rows).collect()} == dict(enumerate(group))
+    links = [len(p - {t}) for p, t in zip(partners, texts)]
+    assert max(links) > 3
+    assert {r.doc_id: (r.group_id, r.links) for r in similar_texts.similar_groups(rows).collect()} == dict(enumerate(zip(group, links)))
     kept = similar_texts.first_of_groups(rows.unionByName(rows))
     assert sorted(r.doc_id for r in kept.where("text is not null").collect()) == sorted({g for g, t in zip(group, texts) if t is not None})
-    # Blocks of a bucket find what a whole bucket finds.
-    links = lambda **size: {c for r in similar_texts.connected_components(similar_texts.similar_links(rows, **size).select("a", "b")).collect() for c in [(r.node, r.component)]}
-    assert links(block_chars=300) == links()
+    # Blocks of a bucket count what a whole bucket counts.
+    for size in ({"block_chars": 9000}, {"block_texts": 12}):
+        linked = similar_texts.linked_texts(rows, **size)
+        assert {r.text_key: r.n for r in linked.groupBy("text_key").agg(F.sum("links").alias("n")).collect()} == {
+            hashlib.md5(t.encode()).hexdigest(): n for t, n in zip(texts, links) if n}
+        joined = similar_texts.connected_components(linked.selectExpr("text_key as a", "explode(joined) as b"))
+        assert joined.select("component").distinct().count() == len({g for g, n in zip(group, links) if n})
     assert similar_texts.similar_groups(rows.limit(0)).count() == 0
 
 
