@@ -65,6 +65,12 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     return F.datediff(col(end).cast("date"), col(start).cast("date"))
 
 
+def elapsed_days(start: str | Column, end: str | Column) -> Column:
+    """Days from ``start`` to ``end`` with their fraction, by the clock and free of time zones."""
+    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return days_between(start, end) + (clock(col(end)) - clock(col(start))) / 86_400
+
+
 def month_start(c: str | Column) -> Column:
     return F.trunc(col(c).cast("date"), "month")
 

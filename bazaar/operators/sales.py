@@ -6,10 +6,13 @@ top-product lists; category, state and customer views cover all months.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import MONEY, exact_mean, is_live, mean, money_sum, month_start
+from bazaar.operators.marts import live_lines
 from bazaar.operators.ordering import with_running_sum
 from bazaar.operators.ranking import arg_max, top_k
 
@@ -279,3 +282,27 @@ def payment_mix_monthly(payments: DataFrame, orders: DataFrame) -> DataFrame:
     month_total = F.sum("value").over(Window.partitionBy("month_start"))
     share = F.when(month_total != 0, F.col("value").cast("double") / month_total.cast("double"))
     return rows.withColumn("value_share", share)
+
+
+def seller_concentration_monthly(fact_items: DataFrame, sellers: DataFrame, k: int = 50, share: str = "0.8",
+                                 n_ranges: int | None = None) -> DataFrame:
+    """Per month: the top ``k`` sellers' part of live revenue, and how many sellers it takes to reach ``share``.
+
+    All months share one running sum over range partitions; a month's own starts where the month before ended.
+    Landing exactly on the share takes one more seller.
+    """
+    revenue = (live_lines(fact_items).join(sellers.select("seller_id"), "seller_id", "left_semi")
+               .groupBy("month_start", "seller_id").agg(money_sum("price").alias("revenue")))
+    ranked = with_running_sum(revenue, [F.col("month_start"), *seller_order()], "revenue", "_running",
+                              position="_place", n_ranges=n_ranges)
+    months = ranked.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("sellers"), money_sum("revenue").alias("_month"), (F.min("_place") - 1).alias("_before"),
+        F.min_by(F.col("_running") - F.col("revenue"), "_place").alias("_earlier"))
+    running = (F.col("_running") - F.col("_earlier")).cast(MONEY)
+    top = F.when(F.col("_place") - F.col("_before") <= k, F.col("revenue"))
+    return (ranked.join(months, "month_start").groupBy("month_start", "sellers", F.col("_month").alias("revenue"))
+            .agg(money_sum(top).alias("top_revenue"),
+                 (F.count_if(running <= F.lit(Decimal(share)) * F.col("_month")) + 1).alias("_needed"))
+            .select("month_start", "sellers", "revenue", "top_revenue",
+                    F.try_divide(F.col("top_revenue").cast("double"), F.col("revenue").cast("double")).alias("top_share"),
+                    F.when(F.col("revenue") != 0, F.col("_needed")).alias("sellers_needed")))

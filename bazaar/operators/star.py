@@ -87,6 +87,16 @@ def is_late(delivered: str = "delivered_to_customer_at", estimate: str = "estima
     return F.when(d.isNull(), F.lit(None).cast("boolean")).when(d > e, F.lit(True)).otherwise(F.lit(False))
 
 
+def order_deliveries(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order with its buyer's state, promise and lateness, for analyses that need no lines or payments."""
+    buyers = customers.select("customer_id", F.col("state").alias("customer_state"))
+    return orders.join(buyers, "customer_id", "left").select(
+        "order_id", "customer_state", "order_status", "purchased_at", "delivered_to_customer_at", "estimated_delivery_at",
+        F.col("purchased_at").cast("date").alias("purchase_date"),
+        days_between("purchased_at", "estimated_delivery_at").alias("estimated_delivery_days"),
+        is_late().alias("is_late"))
+
+
 FACT_ORDER_COLUMNS = (
     "order_id", "customer_id", "customer_unique_id", "customer_state", "order_status",
     "purchased_at", "purchase_date", "approved_at", "delivered_to_carrier_at",

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import approx, cohorts, delivery, geo, graph, marts, quality, reports, sales, staging
+from bazaar.operators import (
+    approx, baskets, cohorts, delivery, geo, graph, marts, people, planning, quality, reports, sales, staging, star, wording,
+)
 from bazaar.plans.warehouse import Warehouse
 
 
@@ -336,6 +338,47 @@ def kpi_report(spark: SparkSession, raw_dir: str) -> DataFrame:
                                   w.fact_order_items, w.dim_customers, w.customer_metrics, w.dim_products))
 
 
+def category_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return baskets.category_pairs(w.fact_order_items, w.dim_products)
+
+
+def seller_concentration_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return sales.seller_concentration_monthly(w.fact_order_items, w.stg_sellers)
+
+
+def person_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return people.person_address_history(w.stg_orders, w.stg_customers)
+
+
+def late_review_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return wording.late_review_words(w.stg_order_reviews, w.stg_orders)
+
+
+def promise_backtest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return planning.promise_backtest(star.order_deliveries(w.stg_orders, w.stg_customers))
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return planning.demand_forecast(star.order_deliveries(w.stg_orders, w.stg_customers))
+
+
+def late_delivery_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Learn from completed orders, store the model, and score later orders from the stored one."""
+    from bazaar.session import scratch_dir
+
+    w = _wh(spark, raw_dir)
+    orders = star.order_deliveries(w.stg_orders, w.stg_customers)
+    model_dir = scratch_dir(spark, "late-risk")
+    planning.fit_late_risk(orders).write.parquet(model_dir)
+    return planning.late_risk(orders, spark.read.parquet(model_dir))
+
+
 # Loading, building and publishing. Each run writes into a fresh folder under the
 # shared checkpoint folder; schedulers call the functions in ``publish`` and
 # ``sources.landing`` with their own target folders.
@@ -377,3 +420,21 @@ def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
     from bazaar.plans.publish import quality_gate as gate
 
     return gate(_wh(spark, raw_dir))
+
+
+def segment_category_index(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the warehouse, then put the question to the stored tables."""
+    from bazaar.plans.publish import warehouse_build as build
+    from bazaar.plans.questions import SEGMENT_CATEGORY_INDEX
+    from bazaar.session import scratch_dir
+
+    built = scratch_dir(spark, "warehouse")
+    build(spark, raw_dir, built)
+    return Warehouse.open(spark, built).sql(SEGMENT_CATEGORY_INDEX)
+
+
+def quarantined_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from bazaar.plans.quarantine import quarantined_refresh as refresh
+    from bazaar.session import scratch_dir
+
+    return refresh(spark, raw_dir, scratch_dir(spark, "refresh"))

@@ -223,16 +223,23 @@ def quality_gate(w: Warehouse, row_bounds: tuple[int, int] | None = None) -> Dat
 
 def gated_refresh(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet",
                   row_bounds: tuple[int, int] | None = None) -> DataFrame:
-    """Load, build, test, gate, and publish exports only when no error-level check fails.
+    """Load the raw tables, then build, test, gate and publish from what was loaded.
+
+    Returns one row per output: (output, rows written or null, written).
+    """
+    landing = join_path(out_dir, "raw")
+    landed = raw_load(spark, raw_dir, landing, fmt)
+    refreshed = refresh(Warehouse(spark, landing), out_dir, row_bounds)
+    return landed.select(F.col("table_name").alias("output"), "rows", F.lit(True).alias("written")).unionByName(refreshed)
+
+
+def refresh(w: Warehouse, out_dir: str, row_bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Build and test the warehouse, and publish exports only when no error-level check fails.
 
     Built tables are replaced before the gate runs; the gate guards only the
-    exports. The quality report is written either way. Returns one row per
-    output: (output, rows written or null, written).
+    exports. The quality report is written either way.
     """
-    raw_dir_landed = join_path(out_dir, "raw")
-    landed = raw_load(spark, raw_dir, raw_dir_landed, fmt)
-    w = Warehouse(spark, raw_dir_landed)
-    built = warehouse_build(spark, raw_dir_landed, join_path(out_dir, "warehouse"), warehouse=w)
+    built = warehouse_build(w.spark, w.raw.raw_dir, join_path(out_dir, "warehouse"), warehouse=w)
     tests = warehouse_tests(w).cache()
     gate = quality_gate(w, row_bounds).cache()
     report = tests.agg(F.collect_list(F.struct(*tests.columns)).alias("tests")).select(
@@ -240,12 +247,10 @@ def gated_refresh(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "p
     export_json(report, join_path(out_dir, "quality"))
     failed = (tests.where(F.col("status") == "fail").limit(1).count()
               + gate.where(~F.col("success")).limit(1).count())
-    outputs = landed.select(F.col("table_name").alias("output"), "rows", F.lit(True).alias("written"))
-    outputs = outputs.unionByName(built.select(F.col("table_name").alias("output"), "rows",
-                                               F.lit(True).alias("written")))
+    outputs = built.select(F.col("table_name").alias("output"), "rows", F.lit(True).alias("written"))
     if failed:
-        skipped = spark.createDataFrame([(n, None, False) for n in (*EXPORTS, "kpis")],
-                                        "output string, rows bigint, written boolean")
+        skipped = w.spark.createDataFrame([(n, None, False) for n in (*EXPORTS, "kpis")],
+                                          "output string, rows bigint, written boolean")
         return outputs.unionByName(skipped)
     exported = analysis_exports(w, join_path(out_dir, "exports"))
     return outputs.unionByName(exported.select(F.col("export").alias("output"), "rows",

@@ -83,6 +83,10 @@ class RawTables:
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
+    def use(self, table: str, df: DataFrame) -> None:
+        """Take ``table`` from ``df`` instead of its file."""
+        self._cache[table] = df
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in RAW_COLUMNS:
             raise KeyError(table)
