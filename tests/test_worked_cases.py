@@ -10,12 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators import marts, quality, sales, staging, star
-from bazaar.sources.raw import raw_schema
-
-
-def raw(spark, table, rows):
-    cols = raw_schema(table).fieldNames()
-    return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], raw_schema(table))
+from samples import raw
 
 
 def test_customer_cleaning(spark):
