@@ -5,7 +5,8 @@ matching and merged into one tree per host, the wrapper, which counts for every
 slot on how many pages it occurs and how often its text is the same. Slots whose
 text never changes are template; slots that vary are content, unless they lie in
 a menu, footer, advert, form or the like. A page's text is what it has in the
-content slots of its host's wrapper, in page order.
+content slots of its host's wrapper, in page order; a page with an article element
+has only what lies in it.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 class Node:
     """A block: either ``texts`` (place in the page, text) or ``children``. ``seen`` counts a slot's pages,
-    the hash of its usual text, how many pages have that text, and its characters."""
+    the hash of its usual text, how many pages have that text, and its characters on pages whose text may
+    come from it."""
 
     __slots__ = ("label", "children", "texts", "seen")
 
@@ -201,6 +203,16 @@ def _count(slot: Node, pages: int, text: int, same: int, chars: int) -> None:
     slot.seen = [known + pages, usual, often, size + chars]
 
 
+def _places(node: Node, inside: bool = False, around: bool = False) -> Iterator[tuple[Node, bool, bool]]:
+    """Each slot, whether it lies in an article or main element, and whether in what surrounds an article."""
+    inside |= node.label.split(".")[0].rstrip("!^") in ("article", "main")
+    around |= node.label.endswith("!") or node.label.endswith("^") and not inside
+    if not node.children:
+        yield node, inside, around
+    for c in node.children:
+        yield from _places(c, inside, around)
+
+
 class Wrapper:
     """The merged tree of a host's pages; pages of a shape seen before are aligned without matching again."""
 
@@ -218,12 +230,14 @@ class Wrapper:
 
     def add(self, page: Node) -> None:
         if page.children:
-            for slot, own in zip(self.slots_for(page, True), page.slots()):
+            places = list(_places(page))
+            article = any(inside and not around for _, inside, around in places)
+            for slot, (own, inside, _) in zip(self.slots_for(page, True), places):
                 if own.seen:
                     _count(slot, *own.seen)
                 else:
                     texts = "\n".join(t for _, t in own.texts)
-                    _count(slot, 1, zlib.crc32(texts.encode("utf-8", "replace")), 1, len(texts))
+                    _count(slot, 1, zlib.crc32(texts.encode("utf-8", "replace")), 1, len(texts) if inside or not article else 0)
 
     def dumps(self) -> str:
         plain = lambda n: [n.label, [plain(c) for c in n.children] if n.children else n.seen]
@@ -237,45 +251,41 @@ class Wrapper:
 
         return cls(node(json.loads(text)))
 
-    def content(self) -> set[int]:
-        """Ids of the slots that hold articles.
+    def content(self) -> dict[int, bool]:
+        """Ids of the slots that hold articles, and whether each lies in an article or main element.
 
         A slot is template if at least three pages have it and nine in ten agree on its text. If
         that holds for most of the text, the pages are copies of one another, and it says nothing.
+        Slots in and outside article elements are judged apart, as no page's text comes from both.
         """
-        found = []
-
-        def walk(node: Node, inside: bool, around: bool) -> None:
-            inside |= node.label.split(".")[0].rstrip("!^") in ("article", "main")
-            around |= node.label.endswith("!") or node.label.endswith("^") and not inside
-            if node.children:
-                for c in node.children:
-                    walk(c, inside, around)
-            elif node.seen and not around:
-                found.append((node, inside))
-
-        walk(self.root, False, False)
-        if any(inside for _, inside in found):
-            found = [(n, i) for n, i in found if i]
-        fixed = {id(n) for n, _ in found if n.seen[0] >= 3 and n.seen[2] >= 0.9 * n.seen[0]}
-        if sum(n.seen[3] for n, _ in found if id(n) in fixed) * 2 > sum(n.seen[3] for n, _ in found):
-            fixed = set()
-        return {id(n) for n, _ in found} - fixed
+        found = [(n, inside) for n, inside, around in _places(self.root) if n.seen and not around]
+        content = {}
+        for kind in (True, False):
+            slots = [n for n, inside in found if inside == kind]
+            varied = [n for n in slots if n.seen[0] < 3 or n.seen[2] < 0.9 * n.seen[0]]
+            if sum(n.seen[3] for n in varied) * 2 < sum(n.seen[3] for n in slots):
+                varied = slots
+            content |= {id(n): kind for n in varied}
+        return content
 
 
 @lru_cache(maxsize=256)
-def _loaded(wrapper: str) -> tuple[Wrapper, set[int]]:
+def _loaded(wrapper: str) -> tuple[Wrapper, dict[int, bool]]:
     found = Wrapper.loads(wrapper)
     return found, found.content()
 
 
 def main_text(html: str | None, wrapper: str | None) -> str:
+    """What the page has in content slots: those in article or main elements if it has text there, else the others."""
     if not isinstance(html, str) or not isinstance(wrapper, str):
         return ""
     known, content = _loaded(wrapper)
     page = block_tree(html)
-    texts = [t for slot, own in zip(known.slots_for(page, False), page.slots()) if id(slot) in content for t in own.texts]
-    return "\n".join(t for _, t in sorted(texts))
+    texts: dict[bool, list] = {True: [], False: []}
+    for slot, own in zip(known.slots_for(page, False), page.slots()):
+        if id(slot) in content:
+            texts[content[id(slot)]] += own.texts
+    return "\n".join(t for _, t in sorted(texts[True] or texts[False]))
 
 
 def _partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

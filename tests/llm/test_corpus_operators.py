@@ -253,3 +253,16 @@ def test_page_text_leaves_the_template_out(spark):
     assert all(got[i] == f"Story {i} & more\nFirst line {i}\nSecond <{i}>" for i in range(6))
     assert [got[i] for i in (10, 11, 12, 13, 14)] == ["Alone\nOne page.", "plain text", "", "", "deep"]
     assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
+def page_texts(spark, pages):
+    """Texts of made-up pages of one host."""
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_pages_without_an_article_element_keep_their_text(spark):
+    top = "<div id=top>Our shop</div>"
+    new = [f"{top}<article><h1>Story {i}</h1><p>Text {i}</p></article>" for i in range(9)]
+    old = [f"{top}<div class=content><h1>Old {i}</h1><p>Words {i}</p></div>" for i in range(2)]
+    assert page_texts(spark, new + old) == [f"Story {i}\nText {i}" for i in range(9)] + [f"Old {i}\nWords {i}" for i in range(2)]
