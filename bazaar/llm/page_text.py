@@ -2,9 +2,9 @@
 
 Pages of one host share a template. Their block trees are aligned by simple tree
 matching and merged into one tree per host, the wrapper, which counts for every
-slot on how many pages it occurs and how often its text is the same. Slots whose
-text never changes are template; slots that vary are content, unless they lie in
-a menu, footer, advert, form or the like. A page's text is what it has in the
+slot how many different articles it comes with and how often its text is the same.
+Slots whose text never changes are template; slots that vary are content, unless they
+lie in a menu, footer, advert, form or the like. A page's text is what it has in the
 content slots of its host's wrapper, in page order; a page with an article element
 has only what lies in it.
 """
@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import json
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,6 +41,8 @@ replies reply search share sharing sidebar social sponsor sponsored subscribe to
 CLOSES = {"li": ("ul", "ol", "menu"), "tr": ("table",), "dt": ("dl",), "dd": ("dl",)}
 #: Blocks nested deeper than this are kept as blocks of their parent.
 DEPTH = 60
+#: Different articles whose texts in a slot are compared: all of them, or an even sample of so many on larger hosts.
+ARTICLES = 64
 #: Wrappers built at once in a task.
 OPEN_HOSTS = 1000
 
@@ -48,13 +52,14 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 
 class Node:
-    """A block: either ``texts`` (place in the page, text) or ``children``. ``seen`` counts a slot's pages,
-    the hash of its usual text, how many pages have that text, and its characters on pages whose text may
-    come from it."""
+    """A block: either ``texts`` (place in the page, text) or ``children``. ``seen`` holds a
+    slot's characters on pages whose text may come from it, and by article the hash of what it says there; in a
+    finished wrapper, whether it lies in an article element, or None if it is no content."""
 
     __slots__ = ("label", "children", "texts", "seen")
 
-    def __init__(self, label: str, children: list | None = None, texts: list | None = None, seen: list | None = None) -> None:
+    def __init__(self, label: str, children: list | None = None, texts: list | None = None,
+                 seen: tuple[int, dict[int, int]] | bool | None = None) -> None:
         self.label, self.children, self.texts, self.seen = label, children or [], texts or [], seen
 
     def shape(self) -> str:
@@ -188,19 +193,26 @@ def align(wrapper: Node, page: Node, grow: bool) -> dict[int, Node]:
 
 
 def _copied(node: Node) -> Node:
-    return Node(node.label, [_copied(c) for c in node.children], seen=[0, 0, 0, 0])
+    return Node(node.label, [_copied(c) for c in node.children])
 
 
-def _count(slot: Node, pages: int, text: int, same: int, chars: int) -> None:
-    """Add what another page or wrapper has in a slot; the commoner of two texts stays the usual one."""
-    if slot.seen is None:
-        slot.seen = [0, 0, 0, 0]
-    known, usual, often, size = slot.seen
-    if usual == text:
-        often += same
-    elif same > often:
-        usual, often = text, same
-    slot.seen = [known + pages, usual, often, size + chars]
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=6).digest())
+
+
+def _count(slot: Node, chars: int, said: dict[int, int]) -> None:
+    """Add what other pages have in a slot. Copies of an article count once; the articles kept are those of the smallest hashes."""
+    size, known = slot.seen or (0, {})
+    for article, text in said.items():
+        known[article] = min(text, known.get(article, text))
+        if len(known) > ARTICLES:
+            del known[max(known)]
+    slot.seen = size + chars, known
+
+
+def _fixed(said: dict[int, int]) -> bool:
+    """Whether a slot is template: at least three articles come with it, and nine in ten agree on its text."""
+    return len(said) >= 3 and max(Counter(said.values()).values()) >= 0.9 * len(said)
 
 
 def _places(node: Node, inside: bool = False, around: bool = False) -> Iterator[tuple[Node, bool, bool]]:
@@ -232,59 +244,66 @@ class Wrapper:
         if page.children:
             places = list(_places(page))
             article = any(inside and not around for _, inside, around in places)
-            for slot, (own, inside, _) in zip(self.slots_for(page, True), places):
-                if own.seen:
-                    _count(slot, *own.seen)
-                else:
-                    texts = "\n".join(t for _, t in own.texts)
-                    _count(slot, 1, zlib.crc32(texts.encode("utf-8", "replace")), 1, len(texts) if inside or not article else 0)
+            texts = ["\n".join(t for _, t in own.texts) for own, _, _ in places]
+            told = _hash("\n".join(t for t, (_, inside, around) in zip(texts, places) if not around and inside == article))
+            for slot, text, (_, inside, _) in zip(self.slots_for(page, True), texts, places):
+                _count(slot, len(text) if inside == article else 0, {told: _hash(text)})
+
+    def merge(self, other: Wrapper) -> None:
+        if other.root.children:
+            for slot, own in zip(self.slots_for(other.root, True), other.root.slots()):
+                _count(slot, *own.seen)
 
     def dumps(self) -> str:
-        plain = lambda n: [n.label, [plain(c) for c in n.children] if n.children else n.seen]
+        def plain(n: Node) -> list:
+            if n.children:
+                return [n.label, [plain(c) for c in n.children]]
+            return [n.label, [n.seen[0], *chain(*n.seen[1].items())] if isinstance(n.seen, tuple) else n.seen]
+
         return json.dumps(plain(self.root), separators=(",", ":"))
 
     @classmethod
     def loads(cls, text: str) -> Wrapper:
         def node(x: list) -> Node:
-            inner = x[1] or []
-            return Node(x[0], [node(c) for c in inner]) if inner and isinstance(inner[0], list) else Node(x[0], seen=inner or None)
+            if not isinstance(x[1], list):
+                return Node(x[0], seen=x[1])
+            if isinstance(x[1][0], list):
+                return Node(x[0], [node(c) for c in x[1]])
+            return Node(x[0], seen=(x[1][0], dict(zip(x[1][1::2], x[1][2::2]))))
 
         return cls(node(json.loads(text)))
 
-    def content(self) -> dict[int, bool]:
-        """Ids of the slots that hold articles, and whether each lies in an article or main element.
+    def finish(self) -> None:
+        """Decide which slots hold articles.
 
-        A slot is template if at least three pages have it and nine in ten agree on its text. If
-        that holds for most of the text, the pages are copies of one another, and it says nothing.
-        Slots in and outside article elements are judged apart, as no page's text comes from both.
+        If most of the text is in template slots, the pages are nearly copies of one another, and that says
+        nothing. Slots in and outside article elements are judged apart, as no page's text comes from both.
         """
-        found = [(n, inside) for n, inside, around in _places(self.root) if n.seen and not around]
-        content = {}
+        places, content = list(_places(self.root)), {}
         for kind in (True, False):
-            slots = [n for n, inside in found if inside == kind]
-            varied = [n for n in slots if n.seen[0] < 3 or n.seen[2] < 0.9 * n.seen[0]]
-            if sum(n.seen[3] for n in varied) * 2 < sum(n.seen[3] for n in slots):
-                varied = slots
-            content |= {id(n): kind for n in varied}
-        return content
+            slots = [n for n, inside, around in places if n.seen and not around and inside == kind]
+            fixed = [n for n in slots if _fixed(n.seen[1])]
+            if sum(n.seen[0] for n in fixed) * 2 > sum(n.seen[0] for n in slots):
+                fixed = []
+            content |= {id(n): kind for n in slots} | {id(n): None for n in fixed}
+        for n, _, _ in places:
+            n.seen = content.get(id(n))
 
 
 @lru_cache(maxsize=256)
-def _loaded(wrapper: str) -> tuple[Wrapper, dict[int, bool]]:
-    found = Wrapper.loads(wrapper)
-    return found, found.content()
+def _loaded(wrapper: str) -> Wrapper:
+    return Wrapper.loads(wrapper)
 
 
 def main_text(html: str | None, wrapper: str | None) -> str:
     """What the page has in content slots: those in article or main elements if it has text there, else the others."""
     if not isinstance(html, str) or not isinstance(wrapper, str):
         return ""
-    known, content = _loaded(wrapper)
     page = block_tree(html)
     texts: dict[bool, list] = {True: [], False: []}
-    for slot, own in zip(known.slots_for(page, False), page.slots()):
-        if id(slot) in content:
-            texts[content[id(slot)]] += own.texts
+    for slot, own in zip(_loaded(wrapper).slots_for(page, False), page.slots()):
+        if slot is not None and slot.seen is not None:
+            texts[slot.seen] += own.texts
     return "\n".join(t for _, t in sorted(texts[True] or texts[False]))
 
 
@@ -303,17 +322,24 @@ def _partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _merged(rows: pd.DataFrame) -> pd.DataFrame:
     out = Wrapper()
     for text in rows["wrapper"].sort_values():
-        out.add(Wrapper.loads(text).root)
+        out.merge(Wrapper.loads(text))
     return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [out.dumps()]})
 
 
+def _finished(rows: pd.DataFrame) -> pd.DataFrame:
+    merged = _merged(rows)
+    out = Wrapper.loads(merged["wrapper"].iloc[0])
+    out.finish()
+    return merged.assign(wrapper=[out.dumps()])
+
+
 def wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
     """host and wrapper of all ``pages`` (url, html). Each task merges its own pages; the parts of a
     host are merged in two steps, so that no task gets those of a very large host all at once."""
     schema = "host string, wrapper string"
     parts = pages.where(F.col("html").isNotNull()).select(url_parts(F.col("url"))[0].alias("host"), "html").mapInPandas(_partial, schema)
     few = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(fan_in))).applyInPandas(_merged, schema)
-    return stored(few.groupBy("host").applyInPandas(_merged, schema), "wrappers")
+    return stored(few.groupBy("host").applyInPandas(_finished, schema), "wrappers")
 
 
 def _text(html: Column, wrapper: Column) -> Column:

@@ -266,3 +266,10 @@ def test_pages_without_an_article_element_keep_their_text(spark):
     new = [f"{top}<article><h1>Story {i}</h1><p>Text {i}</p></article>" for i in range(9)]
     old = [f"{top}<div class=content><h1>Old {i}</h1><p>Words {i}</p></div>" for i in range(2)]
     assert page_texts(spark, new + old) == [f"Story {i}\nText {i}" for i in range(9)] + [f"Old {i}\nWords {i}" for i in range(2)]
+
+
+def test_copies_of_an_article_do_not_make_its_parts_template(spark):
+    story = lambda i, more="": f"<article><h1>Story {i}</h1><p>Text {i} of this shop</p>{more}<div class=sign>Our shop</div></article>"
+    table = "<table><tr><td>Length</td><td>3 m</td></tr></table>"
+    told = [f"Story {i}\nText {i} of this shop" for i in range(5)]
+    assert page_texts(spark, [story(i) for i in range(5)] + [story(7, table)] * 4) == told + ["Story 7\nText 7 of this shop\nLength 3 m"] * 4
