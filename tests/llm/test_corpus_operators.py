@@ -273,3 +273,9 @@ def test_copies_of_an_article_do_not_make_its_parts_template(spark):
     table = "<table><tr><td>Length</td><td>3 m</td></tr></table>"
     told = [f"Story {i}\nText {i} of this shop" for i in range(5)]
     assert page_texts(spark, [story(i) for i in range(5)] + [story(7, table)] * 4) == told + ["Story 7\nText 7 of this shop\nLength 3 m"] * 4
+
+
+def test_icons_and_custom_elements_hide_no_text(spark):
+    page = ("<article><p>One<svg class='a'/> two <svg-icon name=x></svg-icon><button-group>three</button-group></p>"
+            "<p>Four<svg viewBox='0'><path d=''/><text>hidden</text></svg><button>hidden</button></p></article>")
+    assert page_texts(spark, [page]) == ["One two three\nFour"]
