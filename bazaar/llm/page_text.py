@@ -95,7 +95,8 @@ def _joined(children: list[Node]) -> list[Node]:
 def block_tree(html: str) -> Node:
     """The page's blocks that hold text, with character references decoded and white space joined."""
     root = Node("page")
-    stack, tags, text, place = [root], ["page"], [], 0
+    # Open elements, also those too deep for a block of their own, and how many there are of each kind.
+    stack, tags, opened, text, place = [root], ["page"], Counter(), [], 0
 
     def flush() -> None:
         nonlocal place
@@ -107,9 +108,11 @@ def block_tree(html: str) -> Node:
 
     def close(to: int) -> None:
         flush()
-        while len(stack) > to:
+        while len(tags) > to:
+            opened[tags.pop()] -= 1
+            if len(tags) >= len(stack):
+                continue
             node = stack.pop()
-            tags.pop()
             node.children = _joined(node.children)
             if not node.children:
                 continue
@@ -127,24 +130,26 @@ def block_tree(html: str) -> Node:
         if tag not in BLOCKS:
             continue
         if m[2]:
-            if tag in tags:
-                close(len(tags) - 1 - tags[::-1].index(tag))
+            if opened[tag]:
+                close(next(i for i in range(len(tags) - 1, 0, -1) if tags[i] == tag))
             else:
                 flush()
             continue
         flush()
         if tags[-1] == "p":
-            close(len(stack) - 1)
-        if tag in CLOSES:
+            close(len(tags) - 1)
+        if tag in CLOSES and (opened[tag] or opened["dt"] and tag == "dd" or opened["dd"] and tag == "dt"):
             for i in range(len(tags) - 1, 0, -1):
                 if tags[i] in CLOSES[tag]:
                     break
                 if tags[i] == tag or {tags[i], tag} == {"dt", "dd"}:
                     close(i)
                     break
-        if len(stack) < DEPTH and tag != "hr":
-            stack.append(Node(_label(tag, m[4])))
+        if tag != "hr":
+            if len(stack) < DEPTH:
+                stack.append(Node(_label(tag, m[4])))
             tags.append(tag)
+            opened[tag] += 1
     text.append(html[at:])
     close(1)
     root.children = _joined(root.children)

@@ -279,3 +279,11 @@ def test_icons_and_custom_elements_hide_no_text(spark):
     page = ("<article><p>One<svg class='a'/> two <svg-icon name=x></svg-icon><button-group>three</button-group></p>"
             "<p>Four<svg viewBox='0'><path d=''/><text>hidden</text></svg><button>hidden</button></p></article>")
     assert page_texts(spark, [page]) == ["One two three\nFour"]
+
+
+def test_text_after_a_deep_nest_stays_in_its_article(spark):
+    deep = "<div>" * 80 + "quoted" + "</div>" * 80
+    assert page_texts(spark, [f"<div><article>{deep}<p>after</p></article></div><p>outside</p>",
+                              f"<article><div>{deep}<article>inner</article></div><p>after</p></article><p>outside</p>",
+                              "<article>" * 70 + "inner" + "</article>" * 69 + "<p>after</p></article><p>outside</p>"]) == [
+        "quoted\nafter", "quoted\ninner\nafter", "inner\nafter"]
