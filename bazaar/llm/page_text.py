@@ -37,6 +37,9 @@ SPACES = frozenset("br td th img option".split())
 AROUND = frozenset("""ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent cookie cookies
 dialog disclaimer footer form gdpr login menu modal nav navbar navigation newsletter notice popup promo promotion recommended related
 replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Elements that always surround an article, and those that never do, whatever their class.
+SURE = frozenset("aside dialog footer menu nav".split())
+PAGE = frozenset("article body html main".split())
 #: An element that closes the one before it, unless one of the named lists begins in between.
 CLOSES = {"li": ("ul", "ol", "menu"), "tr": ("table",), "dt": ("dl",), "dd": ("dl",)}
 #: Blocks nested deeper than this are kept as blocks of their parent.
@@ -73,11 +76,53 @@ class Node:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """Tag and first class, id or role; a trailing ``!`` marks what surrounds an article, ``^`` a header."""
-    names = " ".join("".join(m) for m in _NAMED.findall(attributes)) if attributes else ""
-    parts = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) | {tag}
-    name = re.sub(r"\d+", "", names.split()[0]) if names.split() else ""
-    return f"{tag}.{name}" * bool(name) + tag * (not name) + ("!" if parts & AROUND else "^" if parts & {"header", "masthead"} else "")
+    """Tag and first class, id or role, and a mark for what surrounds an article: ``!`` for sure, ``+`` if a
+    name begins with a word for it (sidebar-left), ``?`` if one holds it (with-sidebar), ``^`` a header."""
+    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).split() if attributes else []
+    name = re.sub(r"[\d!+?^*]+", "", names[0]) if names else ""
+    label = f"{tag}.{name}" if name else tag
+    if tag in SURE:
+        return label + "!"
+    if tag in PAGE:
+        return label
+    parts = [re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", n).lower()) for n in names]
+    if any(p and p[0] in AROUND - {"form"} for p in parts):
+        return label + "+"
+    words = {tag}.union(*parts)
+    return label + ("?" if words & AROUND else "^" if words & {"header", "masthead"} else "")
+
+
+def _settle(root: Node) -> None:
+    """Turn the mark of an element that is the page, rather than around it, into ``*``.
+
+    A name that merely holds such a word counts for nothing on a main element's parents and on an element with
+    most of the text. Comments or a menu can be longer than an article, so an element whose name begins with the
+    word must also have all article elements, or leave hardly any text outside.
+    """
+    sizes: dict[int, tuple[int, int, int, int]] = {}
+
+    def measure(node: Node) -> tuple[int, int, int, int]:
+        """Characters outside of marked surroundings, all but those surely around, article and main elements."""
+        parts = [measure(c) for c in node.children]
+        free, size, articles, mains = map(sum, zip(*parts)) if parts else (n := sum(len(t) for _, t in node.texts), n, 0, 0)
+        tag = node.label.split(".")[0]
+        sizes[id(node)] = found = free, size, articles + (tag in ("article", "main")), mains + (tag == "main")
+        return (0, 0, 0, 0) if node.label[-1] == "!" else (0, *found[1:]) if node.label[-1] == "+" else found
+
+    def settle(node: Node, free: int, size: int, articles: int) -> None:
+        for c in node.children:
+            own_free, own_size, own_articles, mains = sizes[id(c)]
+            mark = c.label[-1]
+            if mark == "+" and own_size * 2 > size and (0 < articles == own_articles or own_size > 10 * free):
+                c.label = c.label[:-1] + "*"
+                settle(c, own_free, own_size, own_articles)
+            elif mark not in "!+":
+                if mark in "?^" and not c.label.startswith("header") and (own_free * 2 > free or mains):
+                    c.label = c.label[:-1] + "*"
+                settle(c, free, size, articles)
+
+    measure(root)
+    settle(root, *sizes[id(root)][:3])
 
 
 def _joined(children: list[Node]) -> list[Node]:
@@ -153,6 +198,7 @@ def block_tree(html: str) -> Node:
     text.append(html[at:])
     close(1)
     root.children = _joined(root.children)
+    _settle(root)
     return root
 
 
@@ -222,12 +268,14 @@ def _fixed(said: dict[int, int]) -> bool:
 
 def _places(node: Node, inside: bool = False, around: bool = False) -> Iterator[tuple[Node, bool, bool]]:
     """Each slot, whether it lies in an article or main element, and whether in what surrounds an article."""
-    inside |= node.label.split(".")[0].rstrip("!^") in ("article", "main")
-    around |= node.label.endswith("!") or node.label.endswith("^") and not inside
+    inside |= node.label.split(".")[0] in ("article", "main")
     if not node.children:
         yield node, inside, around
+    # What is the page on one page is not around it on a page with less text.
+    whole = {c.label[:-1] for c in node.children if c.label[-1] == "*"}
     for c in node.children:
-        yield from _places(c, inside, around)
+        mark = c.label[-1]
+        yield from _places(c, inside, around or mark in "!+" or (mark == "?" or mark == "^" and not inside) and c.label[:-1] not in whole)
 
 
 class Wrapper:

@@ -287,3 +287,13 @@ def test_text_after_a_deep_nest_stays_in_its_article(spark):
                               f"<article><div>{deep}<article>inner</article></div><p>after</p></article><p>outside</p>",
                               "<article>" * 70 + "inner" + "</article>" * 69 + "<p>after</p></article><p>outside</p>"]) == [
         "quoted\nafter", "quoted\ninner\nafter", "inner\nafter"]
+
+
+def test_names_that_mention_a_sidebar_do_not_hide_the_page(spark):
+    story = lambda i: f"<h1>Story {i}</h1><p>Text {i} of this shop</p>"
+    comments = "<div id='comments' class='comments-area'><p>" + "A long made-up comment. " * 3 + "</p></div>"
+    side = "<div class='left-sidebar'><p>More</p></div>"
+    pages = [f"<body class='one-sidebar page-node'><div>{story(0)}</div>{comments}</body>", f"<div class='content with-sidebar'>{story(1)}{side}</div>",
+             f"<form id='form1'><div class='menu'>Home</div>{story(2)}</form>", f"<main class='has-comments'>{story(3)}</main>{comments}",
+             f"<div class='sidebar-layout'><nav>A long menu of all the things here</nav><article class='social'>{story(4)}</article></div>"]
+    assert page_texts(spark, pages) == [f"Story {i}\nText {i} of this shop" for i in range(5)]
