@@ -22,7 +22,7 @@ from bazaar.llm.words import BASE, batches, mixed, words
 #: Word positions that a seed looks at.
 MASKS = ("1101100101", "1011010011", "1110010110")
 SPAN = len(MASKS[0])
-#: Items of fewer words than this name nothing in particular and are not searched for.
+#: Items of fewer words than this are found as they stand. They also occur in ordinary text, so they drop no document.
 LEAST_WORDS = 5
 #: Words compared on either side of a seed, and how many of a stretch must agree.
 STRETCH = 13
@@ -31,6 +31,11 @@ AGREE = 0.8
 FILTER_BITS = 22
 
 
+def _short_masks(n: int) -> list[str]:
+    """Masks for an item of n words, fewer than SPAN: all of them, or all but one where one may have changed."""
+    return ["1" * n] if n < LEAST_WORDS else ["1" * i + "0" + "1" * (n - 1 - i) for i in range(n)]
+
+
 def _seeds(hashes: np.ndarray, bounds: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Seeds of every window inside a text, and the word at which each begins."""
     n = len(hashes) - len(mask) + 1
@@ -57,17 +62,17 @@ def _around(hashes: np.ndarray, bounds: np.ndarray, at: np.ndarray, outside: int
 _FOUND = "seed long, around binary"
 
 
-def _item_seeds(benchmark: DataFrame) -> DataFrame:
-    """Seeds of all items; items shorter than a mask have one seed that looks at all their words."""
+def _item_seeds(benchmark: DataFrame, least_words: int) -> DataFrame:
+    """Seeds of all items of ``least_words`` or more; items shorter than a mask have masks of their own length."""
 
     def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             w = words(frame["text"].tolist())
             counts = np.diff(w.bounds)
-            for mask in (*MASKS, *("1" * n for n in range(LEAST_WORDS, SPAN))):
+            for mask in (*MASKS, *(m for n in range(least_words, SPAN) for m in _short_masks(n))):
                 seeds, at = _seeds(w.hashes, w.bounds, mask)
                 item = np.searchsorted(w.bounds, at, side="right") - 1
-                if "0" not in mask:
+                if len(mask) < SPAN:
                     whole = counts[item] == len(mask)
                     seeds, at, item = seeds[whole], at[whole], item[whole]
                 yield pd.DataFrame({"item_id": frame["item_id"].to_numpy()[item], "item_words": counts[item], "seed": seeds.view(np.int64),
@@ -76,20 +81,21 @@ def _item_seeds(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").mapInPandas(apply, f"item_id {dict(benchmark.dtypes)['item_id']}, item_words int, {_FOUND}")
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", least_words: int = 1) -> DataFrame:
     """Pairs of a document and a benchmark item (item_id, text) whose passage it holds.
 
     Columns: ``id_column``, item_id, and agreeing_words, the most that agree in one stretch. A
-    stretch is STRETCH words long, or the whole item if it is shorter. Null and empty texts hold
+    stretch is STRETCH words long, or the whole item if it is shorter. Items of fewer than
+    ``least_words`` are left out. Null and empty texts hold
     nothing. Rows that repeat an id count as one document.
     """
-    items = stored(_item_seeds(benchmark), "seeds")
+    items = stored(_item_seeds(benchmark, least_words), "seeds")
     places = items.select(F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).cast("int").alias("place")).distinct()
     possible = np.zeros(1 << FILTER_BITS, bool)
     possible[places.toPandas()["place"].to_numpy(dtype=np.int64)] = True
     packed = np.packbits(possible)
     short = [r[0] for r in items.where(F.col("item_words") < SPAN).select("item_words").distinct().collect()]
-    masks = (*MASKS, *("1" * n for n in sorted(short)))
+    masks = (*MASKS, *(m for n in sorted(short) for m in _short_masks(n)))
 
     def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = np.unpackbits(packed).view(bool)
@@ -102,6 +108,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
                     hit = np.flatnonzero(known[(seeds & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)])
                     if len(hit):
                         text = np.searchsorted(w.bounds, at[hit], side="right") - 1
+                        if len(mask) < LEAST_WORDS:  # one place in a text tells as much as all
+                            first = np.sort(np.unique(np.stack([text, seeds[hit].view(np.int64)]), axis=1, return_index=True)[1])
+                            hit, text = hit[first], text[first]
                         yield pd.DataFrame({id_column: ids[part][text], "seed": seeds[hit].view(np.int64),
                                             "around": [row.tobytes() for row in _around(w.hashes, w.bounds, at[hit], 0)]})
 
@@ -129,7 +138,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` that hold no passage of ``benchmark``; null texts stay."""
+    """``documents`` that hold no passage of ``benchmark`` of LEAST_WORDS or more; null texts stay."""
     keyed = documents.withColumn("_text_key", F.md5("text"))
-    leaks = stored(contaminated(keyed, benchmark, "_text_key").select("_text_key").distinct(), "leaks")
+    leaks = stored(contaminated(keyed, benchmark, "_text_key", LEAST_WORDS).select("_text_key").distinct(), "leaks")
     return keyed.join(leaks, "_text_key", "left_anti").select(*documents.columns)

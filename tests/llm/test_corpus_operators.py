@@ -297,3 +297,17 @@ def test_names_that_mention_a_sidebar_do_not_hide_the_page(spark):
              f"<form id='form1'><div class='menu'>Home</div>{story(2)}</form>", f"<main class='has-comments'>{story(3)}</main>{comments}",
              f"<div class='sidebar-layout'><nav>A long menu of all the things here</nav><article class='social'>{story(4)}</article></div>"]
     assert page_texts(spark, pages) == [f"Story {i}\nText {i} of this shop" for i in range(5)]
+
+
+def test_short_benchmark_items_are_found(spark):
+    draw = random.Random(11)
+    items = [sentence(draw, n, ["ba", "fo", "gi", "hu", "je"]) + f" z{n}" for n in range(8)]
+    cut = lambda n, i: " ".join("changed" if k == i else w for k, w in enumerate(items[n].split()))
+    texts = [f"{sentence(draw, 20)} {x} {sentence(draw, 20)}" for x in (*items, *(cut(n, i) for n in (4, 7) for i in range(n + 1)), cut(3, 0))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(documents(spark, texts), benchmark).collect()}
+    changed = {(8 + i, 4) for i in range(5)} | {(13 + i, 7) for i in range(8)}
+    alone = {(i, 0) for i, t in enumerate(texts) if "z0" in t.split()}
+    assert {(i, i) for i in range(8)} | changed | alone <= found and (21, 3) not in found
+    kept = decontamination.without_benchmark(documents(spark, texts), benchmark)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 21]
