@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, with an adaptive scan over dimensions.
 
 Vectors are dealt into lists around centroids; a query looks into the lists
-nearest to it. Inside a list, vectors are randomly rotated, which spreads their
+nearest to it, and into more if those hold too few. Inside a list, vectors are randomly rotated, which spreads their
 length evenly over all dimensions, and distances grow one block of columns at a
 time. After each block a hypothesis test compares the distance extrapolated
 from the columns so far with the best ones known, and most candidates are
@@ -45,6 +45,19 @@ class ListIndex:
         n = min(n, near.shape[1])
         return np.argpartition(-near, n - 1, axis=1)[:, :n]
 
+    def probed(self, vectors: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row, list) to search: ``probes`` lists for each vector, or more until they hold ``least`` candidates."""
+        lists = self.nearest_lists(vectors, self.probes)
+        rows = np.repeat(np.arange(len(vectors)), lists.shape[1])
+        few = np.flatnonzero(sizes[lists].sum(axis=1) < least)
+        if not len(few):
+            return rows, lists.ravel()
+        order = np.argsort(-(_unit(vectors[few]) @ self.centroids.T), axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        row, place = np.nonzero((before < least) | (np.arange(order.shape[1]) < self.probes))
+        enough = ~np.isin(rows, few)
+        return np.concatenate([rows[enough], few[row]]), np.concatenate([lists.ravel()[enough], order[row, place]])
+
 
 def fit_lists(vectors: np.ndarray, lists: int, k: int, recall: float, seed: int = 0, steps: int = 12) -> ListIndex:
     """K-means on a sample of vectors. ``probes`` is the number of lists that hold ``recall`` of the
@@ -113,15 +126,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample: int = 20
     width = int(np.bincount([len(x) for x in drawn]).argmax())
     index = fit_lists(np.array([x for x in drawn if len(x) == width]), int(np.sqrt(known.count())), k, recall)
 
-    def dealt(probes: int):
+    def dealt(choose):
         def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 if len(frame):
                     x = np.stack(frame["embedding"]).astype(np.float32)
-                    lists = index.nearest_lists(x, probes)
-                    row = np.repeat(np.arange(len(x)), lists.shape[1])
+                    row, lists = choose(x)
                     packed = np.array([v.tobytes() for v in x], object)
-                    yield pd.DataFrame({"list": lists.ravel().astype(np.int32), "id": frame["vec_id"].to_numpy()[row], "vector": packed[row]})
+                    yield pd.DataFrame({"list": lists.astype(np.int32), "id": frame["vec_id"].to_numpy()[row], "vector": packed[row]})
 
         return apply
 
@@ -129,11 +141,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample: int = 20
     same = Window.partitionBy("embedding").orderBy("vec_id")
     usable = lambda rows: rows.where(F.size("embedding") == width)
     candidates = (usable(known).dropDuplicates().withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= k + 1)
-                  .drop("_copy").mapInPandas(dealt(1), kind))
-    sizes = candidates.groupBy("list").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK_ROWS).cast("int")).drop("count")
-    blocks = F.broadcast(sizes)  # one row for each list at most, and those are as many as the index has centroids
+                  .drop("_copy").mapInPandas(dealt(lambda x: (np.arange(len(x)), index.nearest_lists(x, 1).ravel())), kind))
+    sizes = np.zeros(len(index.centroids), np.int64)
+    for r in candidates.groupBy("list").count().collect():  # at most one row for each centroid of the index
+        sizes[r["list"]] = r["count"]
+    blocks = F.broadcast(vectors.sparkSession.createDataFrame(
+        [(i, -(-n // BLOCK_ROWS)) for i, n in enumerate(sizes.tolist()) if n], "list int, blocks int"))
     placed = candidates.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
-    asked = (usable(valid(queries)).dropDuplicates().mapInPandas(dealt(index.probes), kind).join(blocks, "list")
+    asked = (usable(valid(queries)).dropDuplicates().mapInPandas(dealt(lambda x: index.probed(x, sizes, k + 1)), kind).join(blocks, "list")
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -146,6 +161,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, sample: int = 20
             a, b = scan(q[start:start + 256], v, index.rotation, k)
             a = a + start
             a, b = a[own[a] != ids[b]], b[own[a] != ids[b]]
+            few = np.flatnonzero(np.bincount(a - start, minlength=len(q[start:start + 256])) < k) + start
+            if len(few):  # too many were abandoned, or there are no more
+                kept = ~np.isin(a, few)
+                a, b = np.concatenate([a[kept], np.repeat(few, len(v))]), np.concatenate([b[kept], np.tile(np.arange(len(v)), len(few))])
+                a, b = a[own[a] != ids[b]], b[own[a] != ids[b]]
             score = (q[a] * v[b]).sum(axis=1) / (np.linalg.norm(q[a], axis=1) * np.linalg.norm(v[b], axis=1))
             part = pd.DataFrame({"row": a, "query_id": own[a], "vec_id": ids[b], "score": score})
             found.append(part.sort_values(["row", "score", "vec_id"], ascending=[True, False, True]).groupby("row").head(k).drop(columns="row"))

@@ -311,3 +311,14 @@ def test_short_benchmark_items_are_found(spark):
     assert {(i, i) for i in range(8)} | changed | alone <= found and (21, 3) not in found
     kept = decontamination.without_benchmark(documents(spark, texts), benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 21]
+
+
+def test_queries_in_small_clusters_get_all_their_neighbours(spark):
+    draw = np.random.default_rng(12)
+    centres = np.eye(24)[np.concatenate([np.repeat(np.arange(10), 60), np.arange(10, 24)])]
+    rows = [(i, v.tolist()) for i, v in enumerate(centres + draw.normal(size=centres.shape) * 0.01)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table, recall=0.5).groupBy("query_id").count().collect()
+    assert len(found) == len(rows) and {r["count"] for r in found} == {5}
+    few = neighbours.nearest(table.limit(4), table.limit(4)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in few] == [3] * 4
