@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.decontamination import contaminated
+from bazaar.llm.exact_search import largest_products
 from bazaar.llm.language import fit_languages, identify_languages
 from bazaar.llm.line_quality import fit_line_quality, line_quality
 from bazaar.llm.neighbours import nearest
@@ -17,6 +19,7 @@ from bazaar.llm.shards import shuffled_shards
 from bazaar.llm.similar_texts import similar_groups
 from bazaar.llm.toxicity import fit_toxicity, toxicity
 from bazaar.llm.url_filter import fit_urls, judged, labelled_urls
+from bazaar.llm.vector_codes import compress
 
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
@@ -104,3 +107,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_line_quality(documents.where(_fold(3) != 1), table(spark, folder, "labels"))
     return (documents.select("doc_id", (_fold(3) == 1).alias("held_out"), line_quality(F.col("text"), model)["score"].alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int")))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of four bytes and its error, with the error of all vectors of its label."""
+    rows, codebooks = compress(table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    books = ",".join(str(x) for book in codebooks for x in book.ravel())
+    codes = rows.select("row.vec_id", "row.label", F.lower(F.array_join(F.transform("nearest", lambda i: F.lpad(F.hex(i), 2, "0")), "")).alias("code"), "error")
+    labels = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(books.encode()).hexdigest()).alias("codebooks_sha256")))
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty vectors with the largest inner products for every twentieth one."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return largest_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.session import scratch_dir
@@ -37,3 +37,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """A table that is replaced again and again: each version is written before the one before it is deleted.
+
+    Only versions that this object wrote are deleted. The last one stays, as results are still read from it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose, self.path = spark, purpose, None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may be computed from the version before, and read it back."""
+        old, self.path = self.path, scratch_dir(self.spark, self.purpose)
+        df.write.parquet(self.path)
+        if old:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return self.spark.read.schema(df.schema).parquet(self.path)
