@@ -2,7 +2,8 @@
 
 These are the entry points a scheduler or notebook calls. Each one builds the
 warehouse tables it needs from the raw tables (lazily, in one Spark plan) and
-applies one analysis, so its cost grows with the whole input.
+applies one analysis, so its cost grows with the whole input. Instead of the folder,
+jobs also take a ``Warehouse``, such as a stored one; then nothing stored is computed again.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from bazaar.operators import (
 from bazaar.plans.warehouse import Warehouse
 
 
-def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
-    return Warehouse(spark, raw_dir)
+def _wh(spark: SparkSession, source: str | Warehouse) -> Warehouse:
+    return source if isinstance(source, Warehouse) else Warehouse(spark, source)
 
 
 # Cleaning layer

@@ -6,14 +6,17 @@ analysis) reads the materialised fact instead of recomputing it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.operators import delivery, quality, reports, sales
-from bazaar.plans.warehouse import STAGING, STORED, Warehouse
+from bazaar.plans.warehouse import DIMENSIONS, FACTS, MARTS, STAGING, STORED, Warehouse
 from bazaar.session import join_path
 from bazaar.sources.landing import raw_load, source_exists
 
@@ -21,28 +24,53 @@ COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
                              T.StructField("rows", T.LongType(), False)])
 
 
-def publish(w: Warehouse, name: str, out_dir: str) -> int:
-    """Write one warehouse table (replacing it) and make later tables read the written copy."""
-    path = join_path(out_dir, name)
-    w.table(name).write.mode("overwrite").parquet(path)
-    stored = w.spark.read.parquet(path)
-    w.__dict__[name] = stored
-    return stored.count()
+# Every staging table is read whole by one of these tables, so a value that can't be cast stops the build there.
+CASTS_TRIED = {"fact_orders": ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments", "stg_order_reviews"),
+               "dim_sellers": ("stg_sellers", "stg_geolocation"), "dim_products": ("stg_products",)}
+
+
+def _trying_casts(w: Warehouse, name: str) -> DataFrame:
+    """The table ``name``, computed so that its staging tables' other columns are cast too."""
+    if name not in CASTS_TRIED or name in w.__dict__:
+        return w.table(name)
+    tried = copy(w)
+    for staged in CASTS_TRIED[name]:
+        df = w.table(staged)
+        tried.__dict__[staged] = df.observe(Observation(), *[F.count(F.col(c)).alias(c) for c in df.columns])
+    return tried.table(name)
+
+
+def build_tables(w: Warehouse, write: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Hand every stored table to ``write``, which returns it read back for the tables that need it.
+
+    Tables that don't need each other are written at the same time, so small ones don't wait for large ones.
+    """
+    for group in (DIMENSIONS + FACTS, MARTS):
+        with ThreadPoolExecutor(len(group)) as pool:
+            written = list(pool.map(lambda name: write(name, _trying_casts(w, name)), group))
+        w.__dict__.update(zip(group, written))
 
 
 def warehouse_build(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet",
                     warehouse: Warehouse | None = None) -> DataFrame:
     """Build the whole warehouse: staging as temp views, then dimensions, facts and marts as tables.
 
-    Returns (table_name, rows) for the twelve stored tables. Each table is
+    Returns (table_name, rows) for the twelve stored tables, counted while they are written. Each table is
     overwritten in full, so a rerun after a stop gives identical tables.
     """
     w = warehouse or Warehouse(spark, raw_dir, fmt)
     for name in STAGING:
         w.table(name).createOrReplaceTempView(name)
-        w.table(name).write.format("noop").mode("overwrite").save()  # a value that can't be cast stops the build here
-    counts = [(name, publish(w, name, out_dir)) for name in STORED]
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    counts = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path, seen = join_path(out_dir, name), Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        counts[name] = seen.get["rows"]
+        return spark.read.schema(df.schema).parquet(path)
+
+    build_tables(w, write)
+    return spark.createDataFrame([(name, counts[name]) for name in STORED], COUNT_SCHEMA)
 
 
 # Exports: name -> (job over a warehouse, sort columns)

@@ -40,9 +40,13 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, built_dir: str) -> Warehouse:
         """A warehouse built before: every stored table is read from ``built_dir``, nothing is computed again."""
-        w = cls(spark, built_dir)
-        for name in STORED:
-            w.__dict__[name] = spark.read.parquet(join_path(built_dir, name))
+        return cls.of_tables(spark, {name: spark.read.parquet(join_path(built_dir, name)) for name in STORED})
+
+    @classmethod
+    def of_tables(cls, spark: SparkSession, tables: dict[str, DataFrame], raw_dir: str = "") -> Warehouse:
+        """A warehouse that takes these tables as they are and computes only others, from ``raw_dir``."""
+        w = cls(spark, raw_dir)
+        w.__dict__.update(tables)
         return w
 
     def sql(self, statement: str) -> DataFrame:
