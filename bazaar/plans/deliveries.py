@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import MONEY, month_start
 from bazaar.operators import staging, star
-from bazaar.plans.versions import MONTHLY, Store, Tables, month_of
+from bazaar.plans.versions import MONTHLY, Store, Tables, months_of, with_months
 from bazaar.plans.warehouse import DIMENSIONS, FACTS, MARTS, STORED, Warehouse
 from bazaar.session import cut_lineage, join_path
 from bazaar.sources.files import exists
@@ -35,12 +35,6 @@ def _touched_orders(w: Warehouse, rows: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, ids) if ids else w.spark.createDataFrame([], "order_id string")
 
 
-def _months(*dated: DataFrame) -> set[str]:
-    """The months of all rows, at most as many as the calendar has."""
-    found = reduce(DataFrame.union, [df.select(month_of("purchase_date").alias("month")) for df in dated])
-    return {r["month"] for r in found.distinct().collect()}
-
-
 def take_delivery(spark: SparkSession, store_dir: str, name: str, rows: dict[str, DataFrame]) -> Warehouse:
     """Add a delivery's raw rows (by table) and publish the warehouse as of then as version ``name``.
 
@@ -65,20 +59,20 @@ def take_delivery(spark: SparkSession, store_dir: str, name: str, rows: dict[str
             after[dimension] = store.write(dimension, w.table(dimension))
     anew = _joined_anew(w, touched)
     old = {fact: before.read(spark, fact) for fact in FACTS}
-    months = _months(anew["fact_orders"], old["fact_orders"].join(touched, "order_id", "left_semi"))
+    months = months_of(anew["fact_orders"], old["fact_orders"].join(touched, "order_id", "left_semi"))
     for fact in FACTS:
         kept = before.read(spark, fact, months).join(touched, "order_id", "left_anti")
-        after[fact] = _with_months(before[fact], store.write(fact, kept.unionByName(anew[fact])), months)
+        after[fact] = with_months(before[fact], store.write(fact, kept.unionByName(anew[fact])), months)
 
     if BEHIND["dim_products"] & set(rows):  # months change in which a product was sold that has another category now
         columns = ("product_id", "category")
         renamed = after.read(spark, "dim_products").select(*columns).exceptAll(before.read(spark, "dim_products").select(*columns))
-        months |= _months(old["fact_order_items"].join(renamed, "product_id", "left_semi"))
+        months |= months_of(old["fact_order_items"].join(renamed, "product_id", "left_semi"))
     changed = Warehouse.of_tables(spark, {t: after.read(spark, t, months if t in FACTS else None) for t in DIMENSIONS + FACTS})
     whole = Warehouse.of_tables(spark, {t: after.read(spark, t) for t in DIMENSIONS + FACTS})
     for mart in MARTS:
         if mart in MONTHLY:
-            after[mart] = _with_months(before[mart], store.write(mart, changed.table(mart)), months)
+            after[mart] = with_months(before[mart], store.write(mart, changed.table(mart)), months)
         else:
             after[mart] = store.write(mart, whole.table(mart))
     store.publish(name, {t: after[t] for t in STORED})
@@ -94,11 +88,6 @@ def _joined_anew(w: Warehouse, touched: DataFrame) -> dict[str, DataFrame]:
                                                         staging.stg_order_reviews(of_touched(w.raw.order_reviews))))}
 
 
-def _with_months(before: dict, written: dict, months: set[str]) -> dict:
-    """A table with ``months`` as they were written and all other months as before."""
-    return written | {"parts": {m: path for m, path in before["parts"].items() if m not in months} | written["parts"]}
-
-
 def changed_orders_monthly(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per purchase month of the order fact ``after``: its orders, and how many are new or differ from ``before``."""
     whole = F.struct(*sorted(after.columns))

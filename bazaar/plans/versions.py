@@ -11,6 +11,7 @@ did not change, so publishing costs what has changed.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ MONTHLY = {"fact_order_items": "purchase_date", "fact_orders": "purchase_date",
            "top_products_monthly": "month_start", "category_region_sales": "month_start"}
 ALL, UNDATED = "all", "undated"
 _PART = "_part"
+#: What a version is called.
+Version = str | int | list[int]
 
 
 def month_of(date: str) -> Column:
@@ -33,6 +36,17 @@ def month_of(date: str) -> Column:
     return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(UNDATED))
 
 
+def months_of(*dated: DataFrame) -> set[str]:
+    """The months of all purchases, at most as many as the calendar has."""
+    found = reduce(DataFrame.union, [df.select(month_of("purchase_date").alias("month")) for df in dated])
+    return {r["month"] for r in found.distinct().collect()}
+
+
+def with_months(before: dict, written: dict, months: set[str]) -> dict:
+    """A table with ``months`` as they were written and all other months as before."""
+    return written | {"parts": {m: path for m, path in before["parts"].items() if m not in months} | written["parts"]}
+
+
 class Tables(dict):
     """For each table, its schema and the folder of each part."""
 
@@ -44,10 +58,13 @@ class Tables(dict):
 
 
 class Store:
-    """The versions in one folder. One build at a time may publish; any number may read."""
+    """The versions in one folder. One build at a time may publish; any number may read.
+
+    Each version has all tables of ``names``; ``monthly`` gives the date of those that are kept by month.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self._own = spark, folder, set()
+    def __init__(self, spark: SparkSession, folder: str, names: tuple[str, ...] = STORED, monthly: dict[str, str] = MONTHLY):
+        self.spark, self.folder, self.names, self.monthly, self._own = spark, folder, names, monthly, set()
 
     def _lists(self) -> list[dict]:
         """All published lists, oldest first."""
@@ -55,23 +72,23 @@ class Store:
         return [json.loads(files.read_text(self.spark, join_path(folder, name)))
                 for name in files.names(self.spark, folder) if not name.startswith(".")]
 
-    def _current(self, version: str | int | None = None) -> dict | None:
+    def _current(self, version: Version | None = None) -> dict | None:
         """The last list, or the last one of ``version``."""
         fitting = [x for x in self._lists() if version is None or x["version"] == version]
         if not fitting and version is not None:
             raise KeyError(f"no version {version!r} in {self.folder}")
         return fitting[-1] if fitting else None
 
-    def version(self) -> str | int | None:
+    def version(self) -> Version | None:
         """The version that readers see now; None before the first."""
         current = self._current()
         return current and current["version"]
 
-    def tables(self, version: str | int | None = None) -> Tables | None:
+    def tables(self, version: Version | None = None) -> Tables | None:
         current = self._current(version)
         return current and Tables(current["tables"])
 
-    def open(self, version: str | int | None = None) -> Warehouse:
+    def open(self, version: Version | None = None) -> Warehouse:
         """The warehouse as published last, or as of ``version``."""
         tables = self.tables(version)
         if not tables:
@@ -82,8 +99,8 @@ class Store:
         """Write a table's parts for the next version. What a stopped build wrote in their place is replaced."""
         path = join_path(self.folder, "data", f"{self._next():06d}", name)
         self._own.add(path)
-        if name in MONTHLY:
-            by_month = df.withColumn(_PART, month_of(MONTHLY[name])).hint("rebalance", _PART)
+        if name in self.monthly:
+            by_month = df.withColumn(_PART, month_of(self.monthly[name])).hint("rebalance", _PART)
             by_month.write.mode("overwrite").partitionBy(_PART).parquet(path)
             parts = {f.split("=")[1]: join_path(path, f) for f in files.names(self.spark, path) if f.startswith(f"{_PART}=")}
         else:
@@ -95,14 +112,14 @@ class Store:
         names = [n for n in files.names(self.spark, join_path(self.folder, "versions")) if not n.startswith(".")]
         return int(names[-1].split(".")[0]) + 1 if names else 1
 
-    def publish(self, version: str | int, tables: dict) -> None:
+    def publish(self, version: Version, tables: dict) -> None:
         """Show readers these tables from now on."""
-        if set(tables) != set(STORED):
-            raise ValueError(f"a version needs all tables; missing: {sorted(set(STORED) - set(tables))}")
+        if set(tables) != set(self.names):
+            raise ValueError(f"a version needs all tables; missing: {sorted(set(self.names) - set(tables))}")
         files.write_once(self.spark, join_path(self.folder, "versions"), f"{self._next():06d}.json",
                          json.dumps({"version": version, "tables": tables}))
 
-    def build(self, version: str | int, w: Warehouse) -> Warehouse:
+    def build(self, version: Version, w: Warehouse) -> Warehouse:
         """Write all tables of ``w`` and publish them together."""
         tables = Tables()
 
@@ -114,7 +131,7 @@ class Store:
         self.publish(version, tables)
         return self.open()
 
-    def restore(self, version: str | int) -> None:
+    def restore(self, version: Version) -> None:
         """Show readers an earlier version again; nothing is built or copied."""
         self.publish(version, self.tables(version))
 

@@ -10,8 +10,9 @@ into per-key aggregates held in the state store:
 * per order: the preferred review with all its columns;
 * per zip prefix: running coordinate sums, point count and smallest state.
 
-The published tables (order fact, monthly sales, delivery by state, review
-and centroid tables) are read from the newest version of those aggregates.
+Changed orders are then taken into the order fact, which is kept by purchase month. A late row costs its
+month: the month's fact, its row of monthly sales, and its sums of deliveries by state are written again,
+and all other months stay. A state's figures are put together from its months' sums.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.functions import MONEY
+from bazaar.functions import MONEY, is_completed, month_start
 from bazaar.operators import marts, staging, star
-from bazaar.session import join_path
-from bazaar.streaming.upsert import latest, run_upserts, stream_raw
+from bazaar.plans.versions import Store, Tables, months_of, with_months
+from bazaar.session import cut_lineage, join_path
+from bazaar.streaming.upsert import UpsertTable, stream_raw
 
 ORDER_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews")
 ORDER_COLUMNS = ("customer_id", "order_status", "purchased_at", "approved_at", "delivered_to_carrier_at",
@@ -103,62 +105,116 @@ def centroid_state(geolocation: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("sample_count"), F.min("state").alias("state")))
 
 
-class StreamedWarehouse:
-    """Folders of a streamed warehouse: one upsert table and one checkpoint per maintained aggregate."""
+DELIVERY_MEANS = {"avg_delivery_days": "actual_delivery_days", "avg_estimated_days": "estimated_delivery_days",
+                  "avg_days_late_when_late": "late_days", "avg_seller_handling_days": "seller_handling_days",
+                  "avg_carrier_transit_days": "carrier_transit_days", "avg_freight_value": "freight_value", "avg_review_score": "review_score"}
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.state_dir = state_dir
 
-    def _table(self, name: str) -> str:
-        return join_path(self.state_dir, name)
+def delivery_sums(fact_orders: DataFrame) -> DataFrame:
+    """Sums and counts of completed orders per purchase month and buyer state; they add up to any span of months."""
+    done = fact_orders.where(is_completed()).withColumn("late_days", F.when(F.col("is_late"), F.col("delivery_delay_days")))
+    return done.groupBy(month_start("purchase_date").alias("month_start"), "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("is_late").alias("late"),
+        *[of(column).alias(f"{name}_{column}") for column in DELIVERY_MEANS.values() for name, of in (("sum", F.sum), ("count", F.count))])
+
 
-    def _checkpoint(self, name: str) -> str:
-        return join_path(self.state_dir, "_checkpoints", name)
+def delivery_by_state(sums: DataFrame) -> DataFrame:
+    """``delivery_performance_by_state`` from monthly sums."""
+    mean = lambda column: F.try_divide(F.sum(f"sum_{column}").cast("double"), F.sum(f"count_{column}").cast("double"))
+    late_rate = F.try_divide(F.sum("late").cast("double"), F.sum("orders").cast("double"))
+    found = sums.groupBy("customer_state").agg(F.sum("orders").alias("delivered_orders"), late_rate.alias("late_rate"),
+                                               *[mean(column).alias(name) for name, column in DELIVERY_MEANS.items()])
+    first = ["customer_state", "delivered_orders", "avg_delivery_days", "avg_estimated_days", "late_rate"]
+    return found.select(*first, *[name for name in DELIVERY_MEANS if name not in first])
 
-    def _run(self, aggregated: DataFrame, name: str) -> None:
-        run_upserts(aggregated, self._table(name), self._checkpoint(name), f"bazaar_{name}")
+
+class StreamedWarehouse:
+    """A warehouse's tables kept from streams: an upsert table for each maintained aggregate, and the order fact with its marts."""
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        table = lambda name, key: UpsertTable(spark, join_path(state_dir, name), [key])
+        self.spark = spark
+        self._orders, self._buyers = table("orders", "order_id"), table("buyers", "customer_id")
+        self._reviews, self._centroids = table("reviews", "order_id"), table("centroids", "zip_code_prefix")
+        monthly = {"fact_orders": "purchase_date", "monthly_sales": "month_start", "delivery_sums": "month_start"}
+        self.published = Store(spark, join_path(state_dir, "published"), tuple(monthly), monthly)
 
     # Ingest: consume everything currently available in the source folders.
     def ingest_orders(self, folders: dict[str, str], files_per_batch: int = 1) -> None:
         streams = {t: stream_raw(self.spark, folders[t], t, files_per_batch) for t in ORDER_TABLES}
-        self._run(order_state(_events(streams["market_orders"], streams["order_items"],
-                                      streams["order_payments"], streams["order_reviews"])), "orders")
+        self._orders.run(order_state(_events(streams["market_orders"], streams["order_items"],
+                                             streams["order_payments"], streams["order_reviews"])))
 
     def ingest_buyers(self, folder: str, files_per_batch: int = 1) -> None:
-        self._run(buyer_state(stream_raw(self.spark, folder, "customers", files_per_batch)), "buyers")
+        self._buyers.run(buyer_state(stream_raw(self.spark, folder, "customers", files_per_batch)))
 
     def ingest_reviews(self, folder: str, files_per_batch: int = 1) -> None:
-        self._run(review_state(stream_raw(self.spark, folder, "order_reviews", files_per_batch)), "reviews")
+        self._reviews.run(review_state(stream_raw(self.spark, folder, "order_reviews", files_per_batch)))
 
     def ingest_geolocation(self, folder: str, files_per_batch: int = 1) -> None:
-        self._run(centroid_state(stream_raw(self.spark, folder, "geolocation", files_per_batch)), "centroids")
+        self._centroids.run(centroid_state(stream_raw(self.spark, folder, "geolocation", files_per_batch)))
 
-    # Published tables
-    def fact_orders(self) -> DataFrame:
-        orders = (latest(self.spark, self._table("orders"), ["order_id"]).where(F.col("_order").isNotNull())
-                  .select("*", "_order.*"))
-        buyers = latest(self.spark, self._table("buyers"), ["customer_id"]).select("customer_id", "_buyer.*")
-        return star.assemble_fact_orders(
+    def _changed_facts(self, orders_after: int, buyers_after: int, old: DataFrame | None) -> DataFrame:
+        """Fact rows of all orders that changed, themselves or by their buyer."""
+        orders = self._orders.read(orders_after).where(F.col("_order").isNotNull()).select("*", "_order.*")
+        buyers = self._buyers.read().select("customer_id", "_buyer.*")
+        changed = star.assemble_fact_orders(
             orders.select("order_id", *ORDER_COLUMNS), buyers,
-            orders.select("order_id", "item_count", "gross_merchandise_value", "freight_value",
-                          "order_total_value"),
+            orders.select("order_id", "item_count", "gross_merchandise_value", "freight_value", "order_total_value"),
             orders.select("order_id", "payment_value", "max_installments", "primary_payment_type"),
             orders.select("order_id", "review_score"))
+        if old is None:
+            return changed
+        new = self._buyers.read(buyers_after).select("customer_id", "_buyer.customer_unique_id", F.col("_buyer.state").alias("customer_state"))
+        renamed = (old.drop("customer_unique_id", "customer_state").join(new, "customer_id")
+                   .join(orders.select("order_id"), "order_id", "left_anti").select(*old.columns))
+        return changed.unionByName(renamed)
+
+    def refresh(self) -> None:
+        """Take what was ingested since the last refresh into the order fact and its marts, and publish them together."""
+        done, now = self.published.version() or [-1, -1], [self._orders.last(), self._buyers.last()]
+        before = self.published.tables()
+        if before and done == now:
+            return
+        old = before and before.read(self.spark, "fact_orders")
+        changed = cut_lineage(self._changed_facts(*done, old))
+        after, months, facts = Tables(before or {}), months_of(changed), changed
+        if before:
+            ids = changed.select("order_id")
+            months |= months_of(old.join(ids, "order_id", "left_semi"))
+            facts = before.read(self.spark, "fact_orders", months).join(ids, "order_id", "left_anti").unionByName(changed)
+
+        def write(name: str, df: DataFrame) -> None:
+            written = self.published.write(name, df)
+            after[name] = with_months(before[name], written, months) if before else written
+
+        write("fact_orders", facts)
+        facts = after.read(self.spark, "fact_orders", months)
+        write("monthly_sales", marts.monthly_sales(facts))
+        write("delivery_sums", delivery_sums(facts))
+        self.published.publish(now, after)
+        self.published.clean()
+
+    # Published tables
+    def _table(self, name: str) -> DataFrame:
+        return self.published.tables().read(self.spark, name)
+
+    def fact_orders(self) -> DataFrame:
+        return self._table("fact_orders")
 
     def monthly_sales(self) -> DataFrame:
-        return marts.monthly_sales(self.fact_orders())
+        return self._table("monthly_sales")
 
     def delivery_performance_by_state(self) -> DataFrame:
-        return marts.delivery_performance_by_state(self.fact_orders())
+        return delivery_by_state(self._table("delivery_sums"))
 
     def reviews(self) -> DataFrame:
-        kept = latest(self.spark, self._table("reviews"), ["order_id"])
+        kept = self._reviews.read()
         return kept.select(F.col("_kept.review_id").alias("review_id"), "order_id",
                            *[F.col(f"_kept.{c}").alias(c) for c in REVIEW_COLUMNS[1:]])
 
     def centroids(self) -> DataFrame:
-        c = latest(self.spark, self._table("centroids"), ["zip_code_prefix"])
+        c = self._centroids.read()
         return c.select("zip_code_prefix", (F.col("lat_sum") / F.col("sample_count")).alias("lat"),
                         (F.col("lng_sum") / F.col("sample_count")).alias("lng"), "state", "sample_count")
 
@@ -173,6 +229,7 @@ def stream_monthly_sales(spark: SparkSession, folders: dict[str, str], state_dir
     w = StreamedWarehouse(spark, state_dir)
     w.ingest_orders(folders)
     w.ingest_buyers(folders["customers"])
+    w.refresh()
     return w.monthly_sales()
 
 
@@ -181,6 +238,7 @@ def stream_order_upsert(spark: SparkSession, folders: dict[str, str], state_dir:
     w = StreamedWarehouse(spark, state_dir)
     w.ingest_orders(folders)
     w.ingest_buyers(folders["customers"])
+    w.refresh()
     return w.fact_orders().select(*UPSERT_COLUMNS)
 
 
@@ -189,6 +247,7 @@ def stream_state_delivery(spark: SparkSession, folders: dict[str, str], state_di
     w = StreamedWarehouse(spark, state_dir)
     w.ingest_orders(folders)
     w.ingest_buyers(folders["customers"])
+    w.refresh()
     return w.delivery_performance_by_state()
 
 
