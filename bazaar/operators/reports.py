@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions import is_completed, is_delivered
 from bazaar.operators import delivery, sales
 
 
@@ -14,24 +15,21 @@ def headline_kpis(spark: SparkSession, monthly: DataFrame, cm: DataFrame, fact_o
                   window=sales.REPORT_WINDOW) -> DataFrame:
     """One row of the figures behind the dashboard cards.
 
-    Each figure is a one-row aggregate used as a scalar subquery, so the row is
-    assembled without joins and every figure is computed where its data lives.
+    The figures of each table come from one pass over it, and the row is put together without joins.
     """
-    peak = sales.peak_month(monthly, window)
-    repeat = sales.repeat_customer_rate(cm)
-    gold = sales.segment_contribution(cm, "gold")
-    national = delivery.national_delivery(fact_orders)
-    legs = delivery.delivery_leg_split(fact_orders)
-    return spark.range(1).select(
-        peak.select("peak_month").scalar().alias("peak_month"),
-        peak.select("peak_revenue").scalar().alias("peak_revenue"),
-        repeat.select("repeat_customer_rate").scalar().alias("repeat_customer_rate"),
-        gold.select("customers").scalar().alias("gold_customers"),
-        gold.select("value_share").scalar().alias("gold_value_share"),
-        national.select("avg_delivery_days").scalar().alias("avg_delivery_days"),
-        national.select("late_rate").scalar().alias("late_rate"),
-        legs.select("avg_seller_handling_days").scalar().alias("avg_seller_handling_days"),
-        legs.select("avg_carrier_transit_days").scalar().alias("avg_carrier_transit_days"))
+    peak = sales.peak_month(monthly, window).select("peak_month", "peak_revenue")
+    gold, share = F.col("customer_segment") == "gold", lambda part, whole: F.try_divide(part.cast("double"), whole.cast("double"))
+    people = cm.agg(share(F.count_if(F.col("order_count") > 1), F.count(F.lit(1))).alias("repeat_customer_rate"),
+                    F.count_if(gold).alias("gold_customers"),
+                    share(F.sum(F.when(gold, F.col("lifetime_value")).otherwise(0)), F.sum("lifetime_value")).alias("gold_value_share"))
+    delivered = lambda column: F.avg(F.when(is_delivered(), F.col(column).cast("double")))
+    deliveries = fact_orders.agg(delivered("actual_delivery_days").alias("avg_delivery_days"),
+                                 share(F.count_if(is_completed() & F.col("is_late")), F.count_if(is_completed())).alias("late_rate"),
+                                 delivered("seller_handling_days").alias("avg_seller_handling_days"),
+                                 delivered("carrier_transit_days").alias("avg_carrier_transit_days"))
+    parts = {"peak": peak, "people": people, "deliveries": deliveries}
+    row = spark.range(1).select(*[df.select(F.struct(*df.columns)).scalar().alias(name) for name, df in parts.items()])
+    return row.select(*[f"{name}.{column}" for name, df in parts.items() for column in df.columns])
 
 
 KPI_COLUMNS = ("section", "kpi", "key", "value", "text")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.operators import (
     approx, baskets, cohorts, delivery, geo, graph, marts, people, planning, quality, reports, sales, staging, star, wording,
 )
-from bazaar.plans.warehouse import Warehouse
+from bazaar.plans.warehouse import MARTS, Warehouse
 
 
 def _wh(spark: SparkSession, source: str | Warehouse) -> Warehouse:
@@ -250,7 +250,7 @@ def accepted_value_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def range_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
+    w = _wh(spark, raw_dir).once("fact_orders", "fact_order_items")
     rules = quality.default_range_rules()
     return quality.range_violations(_tables(w, {r.table for r in rules}), rules)
 
@@ -327,12 +327,12 @@ def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
+    w = _wh(spark, raw_dir).once("fact_orders", "customer_metrics")
     return reports.headline_kpis(spark, w.monthly_sales, w.customer_metrics, w.fact_orders)
 
 
 def kpi_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
+    w = _wh(spark, raw_dir).once("fact_orders", "fact_order_items", *MARTS)
     return reports.kpi_report(w.monthly_sales, w.top_products_monthly, w.category_region_sales,
                               w.customer_metrics, w.seller_performance, w.fact_orders,
                               w.delivery_performance_by_state, sales.segment_top_categories(
@@ -401,7 +401,7 @@ def analysis_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
     from bazaar.plans.publish import analysis_exports as export
     from bazaar.session import scratch_dir
 
-    return export(_wh(spark, raw_dir), scratch_dir(spark, "exports"))
+    return export(_wh(spark, raw_dir).once("fact_orders", "fact_order_items", *MARTS), scratch_dir(spark, "exports"))
 
 
 def gated_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -414,13 +414,13 @@ def gated_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def warehouse_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     from bazaar.plans.publish import warehouse_tests as tests
 
-    return tests(_wh(spark, raw_dir))
+    return tests(_wh(spark, raw_dir).once("fact_orders", "fact_order_items", *MARTS))
 
 
 def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
     from bazaar.plans.publish import quality_gate as gate
 
-    return gate(_wh(spark, raw_dir))
+    return gate(_wh(spark, raw_dir).once("fact_orders", "fact_order_items", *MARTS))
 
 
 def segment_category_index(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -439,3 +439,13 @@ def quarantined_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     from bazaar.session import scratch_dir
 
     return refresh(spark, raw_dir, scratch_dir(spark, "refresh"))
+
+
+def trailing_year_reach(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Different people, sellers and products of the twelve months up to each month, from monthly summaries."""
+    from bazaar.plans.reach import Reach
+    from bazaar.session import scratch_dir
+
+    w, summaries = _wh(spark, raw_dir), Reach(spark, scratch_dir(spark, "reach"))
+    summaries.add(w.fact_orders, w.fact_order_items)
+    return summaries.trailing()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from bazaar.operators import delivery, quality, reports, sales
 from bazaar.plans.warehouse import DIMENSIONS, FACTS, MARTS, STAGING, STORED, Warehouse
-from bazaar.session import join_path
+from bazaar.session import cut_lineage, join_path
 from bazaar.sources.landing import raw_load, source_exists
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
@@ -268,8 +268,7 @@ def refresh(w: Warehouse, out_dir: str, row_bounds: tuple[int, int] | None = Non
     exports. The quality report is written either way.
     """
     built = warehouse_build(w.spark, w.raw.raw_dir, join_path(out_dir, "warehouse"), warehouse=w)
-    tests = warehouse_tests(w).cache()
-    gate = quality_gate(w, row_bounds).cache()
+    tests, gate = cut_lineage(warehouse_tests(w)), cut_lineage(quality_gate(w, row_bounds))
     report = tests.agg(F.collect_list(F.struct(*tests.columns)).alias("tests")).select(
         "tests", gate.agg(F.collect_list(F.struct(*gate.columns))).scalar().alias("gate"))
     export_json(report, join_path(out_dir, "quality"))

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import marts, staging, star
-from bazaar.session import join_path
+from bazaar.session import cut_lineage, join_path
 from bazaar.sources.raw import RawTables
 
 STAGING = ("stg_customers", "stg_sellers", "stg_orders", "stg_order_items",
@@ -55,6 +55,13 @@ class Warehouse:
             self.table(name).createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
+    def once(self, *names: str) -> Warehouse:
+        """Compute these tables now, so that several figures can be drawn from them; those at hand stay as they are."""
+        for name in names:
+            if name not in self.__dict__:
+                self.__dict__[name] = cut_lineage(self.table(name))
+        return self
+
     def table(self, name: str) -> DataFrame:
         if name not in STAGING + STORED:
             raise KeyError(name)

@@ -32,3 +32,9 @@ def test_scan_reads_only_needed_columns(spark):
     df = jobs.delivery_leg_split(spark, os.path.join(data_root(), "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "order_reviews" not in plan or "review_comment_message" not in plan
+
+
+def test_headline_figures_read_no_raw_table_twice(spark):
+    """The order fact is computed once; what follows reads that copy and not the raw tables."""
+    df = jobs.headline_kpis(spark, os.path.join(data_root(), "sf0.001"))
+    assert "FileScan" not in _plan(df) and _plan(df).count("Subquery") <= 8
