@@ -37,6 +37,14 @@ SPACES = frozenset("br td th img option".split())
 AROUND = frozenset("""ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent cookie cookies
 dialog disclaimer footer form gdpr login menu modal nav navbar navigation newsletter notice popup promo promotion recommended related
 replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say where something stands. Within an article, a name marks surroundings only if all its words are of these two kinds.
+LAYOUT = frozenset("""area bar block body bottom box button buttons column container content icon icons inline item items left link links list
+panel post posts right row section signup slot thread top unit wrap wrapper""".split())
+#: Elements of running text. Like sections, they are often given ids made of their headings, which mark nothing.
+PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Names of a header that belongs to an article and not to the page.
+ENTRY = frozenset("article entry post story".split())
 #: Elements that always surround an article, and those that never do, whatever their class.
 SURE = frozenset("aside dialog footer menu nav".split())
 PAGE = frozenset("article body html main".split())
@@ -51,7 +59,7 @@ OPEN_HOSTS = 1000
 
 _TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<({SKIPPED})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/a-zA-Z][^>]*>",
                   re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Node:
@@ -68,6 +76,9 @@ class Node:
     def shape(self) -> str:
         return f"{self.label}({' '.join(c.shape() for c in self.children)})" if self.children else self.label
 
+    def size(self) -> int:
+        return 1 + sum(c.size() for c in self.children)
+
     def slots(self) -> Iterator[Node]:
         if not self.children:
             yield self
@@ -75,10 +86,12 @@ class Node:
             yield from c.slots()
 
 
-def _label(tag: str, attributes: str) -> str:
+def _label(tag: str, attributes: str, inside: bool) -> str:
     """Tag and first class, id or role, and a mark for what surrounds an article: ``!`` for sure, ``+`` if a
-    name begins with a word for it (sidebar-left), ``?`` if one holds it (with-sidebar), ``^`` a header."""
-    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).split() if attributes else []
+    name begins with a word for it (sidebar-left), ``?`` if one holds it (with-sidebar), ``^`` a header.
+    ``inside`` an article or main element, names like social-history are taken for the article's own."""
+    found = [(m[0].lower(), n) for m in _NAMED.findall(attributes) for n in "".join(m[1:]).split()] if attributes else []
+    names = [n for kind, n in found if kind != "id" or not (tag in PROSE or inside and tag == "section")]
     name = re.sub(r"[\d!+?^*]+", "", names[0]) if names else ""
     label = f"{tag}.{name}" if name else tag
     if tag in SURE:
@@ -86,10 +99,12 @@ def _label(tag: str, attributes: str) -> str:
     if tag in PAGE:
         return label
     parts = [re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", n).lower()) for n in names]
+    if inside:
+        parts = [p for p in parts if AROUND.union(LAYOUT).issuperset(p)]
     if any(p and p[0] in AROUND - {"form"} for p in parts):
         return label + "+"
     words = {tag}.union(*parts)
-    return label + ("?" if words & AROUND else "^" if words & {"header", "masthead"} else "")
+    return label + ("?" if words & AROUND else "^" if words & {"header", "masthead"} and not words & ENTRY else "")
 
 
 def _settle(root: Node) -> None:
@@ -192,7 +207,7 @@ def block_tree(html: str) -> Node:
                     break
         if tag != "hr":
             if len(stack) < DEPTH:
-                stack.append(Node(_label(tag, m[4])))
+                stack.append(Node(_label(tag, m[4], bool(opened["article"] or opened["main"]))))
             tags.append(tag)
             opened[tag] += 1
     text.append(html[at:])
@@ -203,12 +218,22 @@ def block_tree(html: str) -> Node:
 
 
 def tree_match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that two trees share in the same order and nesting, and the pairs of children."""
+    """Simple tree matching: the most nodes that two trees share in the same order and nesting, and the pairs of children.
+
+    Children that are alike at the beginning and at the end are best matched with one another, so only what
+    lies between them is compared each with each.
+    """
     if a.label != b.label or bool(a.children) != bool(b.children):
         return 0, []
-    m, n = len(a.children), len(b.children)
+    shapes, others = [c.shape() for c in a.children], [c.shape() for c in b.children]
+    most = min(len(shapes), len(others))
+    start = next((i for i in range(most) if shapes[i] != others[i]), most)
+    end = next((i for i in range(most - start) if shapes[-1 - i] != others[-1 - i]), most - start)
+    alike = [*zip(a.children[:start], b.children[:start])], [*zip(a.children[len(shapes) - end:], b.children[len(others) - end:])]
+    left, right = a.children[start:len(shapes) - end], b.children[start:len(others) - end]
+    m, n = len(left), len(right)
     score = [[0] * (n + 1) for _ in range(m + 1)]
-    own = [[tree_match(x, y)[0] for y in b.children] for x in a.children]
+    own = [[tree_match(x, y)[0] for y in right] for x in left]
     for i in range(m):
         for j in range(n):
             score[i + 1][j + 1] = max(score[i][j + 1], score[i + 1][j], score[i][j] + own[i][j])
@@ -216,12 +241,12 @@ def tree_match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     while i and j:
         if own[i - 1][j - 1] and score[i][j] == score[i - 1][j - 1] + own[i - 1][j - 1]:
             i, j = i - 1, j - 1
-            pairs.append((a.children[i], b.children[j]))
+            pairs.append((left[i], right[j]))
         elif score[i][j] == score[i - 1][j]:
             i -= 1
         else:
             j -= 1
-    return score[m][n] + 1, pairs[::-1]
+    return score[m][n] + sum(x.size() for part in alike for x, _ in part) + 1, [*alike[0], *pairs[::-1], *alike[1]]
 
 
 def align(wrapper: Node, page: Node, grow: bool) -> dict[int, Node]:
@@ -233,7 +258,7 @@ def align(wrapper: Node, page: Node, grow: bool) -> dict[int, Node]:
     for child in page.children:
         twin = matched.get(id(child))
         if twin is not None:
-            place = next(i for i, c in enumerate(wrapper.children) if c is twin) + 1
+            place = next(i for i in range(place, len(wrapper.children)) if wrapper.children[i] is twin) + 1
             out |= align(twin, child, grow)
         elif grow:
             copy = _copied(child)
@@ -336,6 +361,10 @@ class Wrapper:
         for kind in (True, False):
             slots = [n for n, inside, around in places if n.seen and not around and inside == kind]
             fixed = [n for n in slots if _fixed(n.seen[1])]
+            # A heading that many articles share, such as that of a list of ingredients, belongs to the text that follows.
+            same = {id(n) for n in fixed}
+            leads = {id(n) for n, after in zip(slots, slots[1:]) if kind and n.label.split(".")[0] in HEADINGS and id(after) not in same}
+            fixed = [n for n in fixed if id(n) not in leads]
             if sum(n.seen[0] for n in fixed) * 2 > sum(n.seen[0] for n in slots):
                 fixed = []
             content |= {id(n): kind for n in slots} | {id(n): None for n in fixed}

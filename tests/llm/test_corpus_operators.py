@@ -322,3 +322,25 @@ def test_queries_in_small_clusters_get_all_their_neighbours(spark):
     assert len(found) == len(rows) and {r["count"] for r in found} == {5}
     few = neighbours.nearest(table.limit(4), table.limit(4)).groupBy("query_id").count().collect()
     assert [r["count"] for r in few] == [3] * 4
+
+
+def test_page_text_keeps_what_an_article_names_itself(spark):
+    """Headings' ids, names of an article's own subject, and headings that all articles share."""
+    def page(i):
+        return (f'<body><nav>Home</nav><article><h1>Dish {i}</h1><h2 id="search-trees">Trees {i}</h2><p class="social-history">Eaten since {i}.</p>'
+                f'<section id="related-work"><h2>Related work</h2><p>See {i}.</p></section><h2>Ingredients</h2><ul><li>{i} eggs</ul><h2>Method</h2>'
+                f'<p>Stir {i} times.</p><div class="share-buttons">Share</div><div id="comments"><p>Nice, says {i}.</p></div></article></body>')
+
+    assert page_texts(spark, [page(i) for i in range(5)]) == [
+        f"Dish {i}\nTrees {i}\nEaten since {i}.\nRelated work\nSee {i}.\nIngredients\n{i} eggs\nMethod\nStir {i} times." for i in range(5)]
+
+
+def test_page_text_keeps_an_entry_header_without_an_article(spark):
+    page = lambda i: (f'<body><header class="site-header"><h1>Shop</h1></header><div><header class="entry-header"><h1>Title {i}</h1></header>'
+                      f"<p>Words {i} and more of them.</p></div></body>")
+    assert page_texts(spark, [page(i) for i in range(5)]) == [f"Title {i}\nWords {i} and more of them." for i in range(5)]
+
+
+def test_page_text_of_very_long_pages(spark):
+    pages = ["<article>" + "".join(f"<h2>Part {i}</h2><p>Text {i}</p>" for i in range(n)) + "</article>" for n in (20_000, 20_001)]
+    assert [t.count("\n") for t in page_texts(spark, pages)] == [39_999, 40_001]
