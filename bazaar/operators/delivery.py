@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions import exact_mean, is_completed, is_delivered, is_live, mean, share_true
+from bazaar.functions import elapsed_days, exact_mean, is_completed, is_delivered, is_live, mean, share_true
 from bazaar.operators.ranking import arg_max, top_k
 from bazaar.operators.sales import REPORT_WINDOW, in_window
 
@@ -115,3 +115,45 @@ def seller_buyer_state_flows(fact_items: DataFrame, fact_orders: DataFrame, sell
                  F.sum("price").cast("decimal(18,2)").alias("revenue"),
                  exact_mean("freight_value").alias("avg_freight"),
                  mean("actual_delivery_days").alias("avg_delivery_days")))
+
+
+def late_delivery_causes(fact_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per buyer state, whether late orders were held up by the seller, the carrier or both.
+
+    An order's deadline is that of its last line. The seller alone is to blame if the order would have
+    been punctual without the seller's overrun.
+    """
+    deadlines = items.groupBy("order_id").agg(F.max("shipping_limit_at").alias("deadline"))
+    late = (fact_orders.where(is_completed() & F.col("is_late")).join(deadlines, "order_id")
+            .withColumn("overrun", elapsed_days("deadline", "delivered_to_carrier_at"))
+            .withColumn("delay", elapsed_days("estimated_delivery_at", "delivered_to_customer_at")))
+    cause = (F.when(F.col("delivered_to_carrier_at").isNull(), "unknown").when(F.col("overrun") <= 0, "carrier")
+             .when(F.col("overrun") >= F.col("delay"), "seller").otherwise("both"))
+    found = late.groupBy("customer_state", cause.alias("cause")).agg(F.count(F.lit(1)).alias("late_orders"), F.avg("delay").alias("avg_delay_days"))
+    state = Window.partitionBy("customer_state")  # at most four rows a state
+    return found.select("customer_state", "cause", "late_orders",
+                        (F.col("late_orders") / F.sum("late_orders").over(state)).alias("share"), "avg_delay_days")
+
+
+def order_backlog_daily(orders: DataFrame) -> DataFrame:
+    """Orders that wait for approval, the seller or the carrier at the end of each day, and those of them past their promise.
+
+    Each order adds one on the day it enters a state and takes one away on the day it leaves, so orders are read
+    once, and only the days are added up in order.
+    """
+    open_orders = orders.where(is_live() & ~(is_delivered() & F.col("delivered_to_customer_at").isNull()))
+    bought = F.col("purchased_at").cast("date")
+    since = lambda name: F.when(F.col(name).isNotNull(), F.greatest(F.col(name).cast("date"), bought))
+    approved, shipped, arrived = since("approved_at"), since("delivered_to_carrier_at"), since("delivered_to_customer_at")
+    stay = lambda state, start, end: F.struct(F.lit(state).alias("state"), start.alias("start"), end.alias("end"))
+    stays = F.array(stay("awaiting_approval", bought, F.least(approved, shipped, arrived)), stay("with_seller", approved, F.least(shipped, arrived)),
+                    stay("with_carrier", shipped, arrived), stay("overdue", since("estimated_delivery_at"), arrived))
+    real = F.filter(stays, lambda s: s["start"].isNotNull() & (s["end"].isNull() | (s["start"] < s["end"])))
+    moves = open_orders.select(F.inline(real)).select("state", F.inline(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("change")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("change"))))).where("day is not null")
+    states = ("awaiting_approval", "with_seller", "with_carrier", "overdue")
+    changes = moves.groupBy("day").agg(*[F.sum(F.when(F.col("state") == s, F.col("change")).otherwise(0)).alias(s) for s in states])
+    span = open_orders.agg(F.min(bought).alias("first"), F.max(bought).alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    return calendar.join(changes, "day", "left").select("day", *[F.coalesce(F.sum(s).over(until), F.lit(0)).alias(s) for s in states])

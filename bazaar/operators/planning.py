@@ -65,16 +65,16 @@ def demand_forecast(orders: DataFrame, start: str = FORECAST_START, months: int
 
 
 def fit_late_risk(orders: DataFrame, cut: str = HISTORY_END, prior_orders: int = 20) -> DataFrame:
-    """Typical delivery days per buyer state and how they spread, learned from orders completed before ``cut``.
+    """Typical delivery days per buyer state, how they spread, and how often orders came late, from those completed before ``cut``.
 
     States with few orders lean towards the country's mean, as if they had ``prior_orders`` more
     of its orders. The row without a state stands for all other buyers. Logarithms are summed as
     decimals, so the model does not depend on the order of rows.
     """
+    history = orders.where(is_completed() & (F.col("purchase_date") < F.lit(cut).cast("date")))
     took = elapsed_days("purchased_at", "delivered_to_customer_at")
     log = F.log(took).cast("decimal(18,9)")
-    sums = (orders.where(is_completed() & (F.col("purchase_date") < F.lit(cut).cast("date"))
-                         & (took > 0) & F.col("customer_state").isNotNull())
+    sums = (history.where((took > 0) & F.col("customer_state").isNotNull())
             .rollup("customer_state")
             .agg(F.count(F.lit(1)).alias("_n"), F.sum(log).cast("double").alias("_sum"), F.sum(log * log).cast("double").alias("_squares"))
             .where(F.col("_n") > 0))
@@ -82,20 +82,40 @@ def fit_late_risk(orders: DataFrame, cut: str = HISTORY_END, prior_orders: int =
     mean = F.col("_sum") / F.col("_n")
     spread = F.sqrt(F.greatest(country(F.col("_squares") / F.col("_n") - mean * mean), F.lit(1e-6)))
     leaning = (F.col("_sum") + prior_orders * country(mean)) / (F.col("_n") + prior_orders)
-    return sums.select("customer_state", F.exp(leaning).alias("typical_days"),
-                       (math.pi / math.sqrt(3) / spread).alias("steepness"))
+    model = sums.select("customer_state", F.exp(leaning).alias("typical_days"),
+                        (math.pi / math.sqrt(3) / spread).alias("steepness"), F.lit(0.0).alias("shift"))
+    return model.withColumn("shift", F.lit(_shift(history.where(F.col("estimated_delivery_at").isNotNull()), model)))
+
+
+def _log_odds(orders: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the log odds of each order's promise being broken; null without any history."""
+    other = model.where(F.col("customer_state").isNull())
+    known = lambda name: F.coalesce(name, other.agg(F.max(name)).scalar())
+    promised = F.greatest(elapsed_days("purchased_at", "estimated_delivery_at"), F.lit(0.01))
+    odds = known("shift") - known("steepness") * F.log(promised / known("typical_days"))
+    return orders.join(model, "customer_state", "left").withColumn(
+        "_log_odds", F.when(odds.isNotNull(), F.greatest(F.lit(-50.0), F.least(F.lit(50.0), odds))))
+
+
+def _shift(history: DataFrame, model: DataFrame) -> float:
+    """What to add to all log odds so that past orders' risks add up to the number that came late."""
+    bins = (_log_odds(history, model).groupBy(F.round("_log_odds", 1).alias("at")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("is_late").alias("late")).where("at is not null").collect())  # at most 1,001 bins
+    late, low, high = sum(b["late"] for b in bins) + 0.5, -50.0, 50.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        expected = sum(b["orders"] / (1 + math.exp(-b["at"] - middle)) for b in bins)
+        low, high = (middle, high) if expected < late else (low, middle)
+    return low if bins else 0.0
 
 
 def late_risk(orders: DataFrame, model: DataFrame, since: str = HISTORY_END) -> DataFrame:
     """The probability that each order bought from ``since`` on arrives after its promised date.
 
-    Delivery times are taken as log-logistic around the state's typical days; only the buyer's state
-    and the promise are used, and both are known at purchase. Without any history the risk is 0.5.
+    Delivery times are taken as log-logistic around the state's typical days, and all risks are shifted to how
+    often past orders came late. Only the buyer's state and the promise are used; both are known at purchase.
+    Without any history the risk is 0.5. An order without a promise can't be late and has none.
     """
-    other = model.where(F.col("customer_state").isNull())
-    typical = F.coalesce("typical_days", other.agg(F.max("typical_days")).scalar())
-    steepness = F.coalesce("steepness", other.agg(F.max("steepness")).scalar())
-    promised = F.greatest(elapsed_days("purchased_at", "estimated_delivery_at"), F.lit(0.01))
-    return (orders.where(F.col("purchase_date") >= F.lit(since).cast("date"))
-            .join(model, "customer_state", "left")
-            .select("order_id", F.coalesce(1 / (1 + F.pow(promised / typical, steepness)), F.lit(0.5)).alias("late_risk")))
+    risk = F.when(F.col("estimated_delivery_at").isNull(), 0.0).otherwise(F.coalesce(1 / (1 + F.exp(-F.col("_log_odds"))), F.lit(0.5)))
+    later = orders.where(F.col("purchase_date") >= F.lit(since).cast("date"))
+    return _log_odds(later, model).select("order_id", risk.alias("late_risk"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import (
-    approx, baskets, cohorts, delivery, geo, graph, marts, people, planning, quality, reports, sales, staging, star, wording,
+    approx, baskets, cohorts, delivery, geo, graph, marts, people, planning, quality, reports, sales, staging, star, statements, wording,
 )
 from bazaar.plans.warehouse import MARTS, Warehouse
 
@@ -339,6 +339,20 @@ def kpi_report(spark: SparkSession, raw_dir: str) -> DataFrame:
                                   w.fact_order_items, w.dim_customers, w.customer_metrics, w.dim_products))
 
 
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return delivery.late_delivery_causes(w.fact_orders, w.stg_order_items)
+
+
+def order_backlog_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return delivery.order_backlog_daily(_wh(spark, raw_dir).stg_orders)
+
+
+def seller_statements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return statements.seller_statements(w.stg_orders, w.stg_order_items, w.stg_order_payments)
+
+
 def category_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = _wh(spark, raw_dir)
     return baskets.category_pairs(w.fact_order_items, w.dim_products)

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from bazaar.operators import sales
+from bazaar.operators import sales, statements
 from bazaar.plans import jobs
 from bazaar.plans.publish import warehouse_build
 from bazaar.plans.warehouse import STORED, Warehouse
@@ -95,6 +95,9 @@ EXPECTED = {
                             (LATER, "credit_card", 2, 2, 70, 1, 70 / 120), (LATER, "voucher", 1, 1, 50, 1, 50 / 120)],
     "seller_concentration_monthly": [(JAN, 2, 250, 250, 1, 2), (FEB, 2, 130, 130, 1, 2), (LATER, 1, 100, 100, 1, 1)],
     "category_pairs": [("beauty", "toys", 1, 1, 1, 1)],
+    # All lines were due on 2017-01-13. o2 left 7 days late and came 10.5 days late; o6 left more than a year late.
+    "late_delivery_causes": [("SP", "both", 1, 1, 10.5), (None, "seller", 1, 1, 2.5)],
+    "seller_statements": [(JAN, "s1", 2, 165, 165), (JAN, "s2", 1, 120, 120), (FEB, "s1", 1, 115, 115), (LATER, "s1", 1, 110, 110)],
 }
 #: Analyses that always give one row.
 ONE_ROW = {"repeat_customer_rate", "segment_contribution", "sellers_for_share", "national_delivery", "delivery_leg_split", "promise_gap", "headline_kpis"}
@@ -178,3 +181,31 @@ def test_an_empty_marketplace_has_empty_figures(spark, tmp_path):
     warehouse_build(spark, source, str(tmp_path / "built"))
     found = results(spark, opened(spark, str(tmp_path / "built"), source), EXPECTED)
     assert {n: len(found[n]) for n in EXPECTED if len(found[n]) != (n in ONE_ROW)} == {}
+
+
+def test_backlog_equals_looking_at_every_order_every_day(spark, stored):
+    found = {str(r.day): tuple(r)[1:] for r in jobs.order_backlog_daily(spark, stored).collect()}
+    orders = [o for o in rows()["market_orders"] if o["order_id"] not in ("o4", "o7", "o8")]  # canceled, delivered without a date, no status
+    day = dt.date(2017, 1, 10)
+    assert len(found) == (dt.date(2018, 2, 2) - day).days + 1
+    while str(day) in found:
+        passed = lambda order, name: order[name] is not None and order[name][:10] <= str(day)
+        counts = [0, 0, 0, 0]
+        for order in (o for o in orders if passed(o, "order_purchase_timestamp") and not passed(o, "order_delivered_customer_date")):
+            counts[2 if passed(order, "order_delivered_carrier_date") else 1 if passed(order, "order_approved_at") else 0] += 1
+            counts[3] += passed(order, "order_estimated_delivery_date")
+        assert found[str(day)] == tuple(counts), day
+        day += dt.timedelta(1)
+    assert day == dt.date(2018, 2, 3)
+
+
+def test_left_over_cents_go_to_the_largest_remainders(spark):
+    orders = spark.createDataFrame([("a", "delivered", dt.datetime(2018, 1, 2)), ("b", "delivered", dt.datetime(2018, 1, 3))],
+                                   "order_id string, order_status string, purchased_at timestamp_ntz")
+    lines = [("a", 1, "s3", 10), ("a", 2, "s1", 10), ("a", 3, "s2", 10), ("a", 3, "s2", 10), ("b", 1, "s1", 0)]
+    items = spark.createDataFrame([(o, n, s, Decimal(p), Decimal(0)) for o, n, s, p in lines],
+                                  "order_id string, order_item_id int, seller_id string, price decimal(18,2), freight_value decimal(18,2)")
+    paid = spark.createDataFrame([("a", 1, Decimal("50.00")), ("a", 1, Decimal("50.00")), ("a", 2, Decimal("50.01"))],
+                                 "order_id string, payment_sequential int, payment_value decimal(18,2)")
+    found = {r.seller_id: r.received for r in statements.seller_statements(orders, items, paid).collect()}
+    assert found == {"s1": Decimal("33.34"), "s2": Decimal("33.34"), "s3": Decimal("33.33")}

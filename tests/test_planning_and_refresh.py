@@ -95,6 +95,8 @@ def test_late_risk_ranks_held_out_orders(spark):
     known = scored.join(orders.where("order_status = 'delivered' and is_late is not null"), "order_id").select("late_risk", "is_late").collect()
     late, punctual = ([r.late_risk for r in known if r.is_late == k] for k in (True, False))
     assert sum((a > b) + (a == b) / 2 for a in late for b in punctual) > 0.6 * len(late) * len(punctual)
+    expected = sum(r.late_risk for r in known) / sum(r.is_late for r in known)  # late months cluster, so only roughly
+    assert 0.3 < expected < 3
     assert scored.where(~F.col("late_risk").between(0, 1) | F.col("late_risk").isNull()).count() == 0
     other = _orders(spark, [(None, "created", "2018-02-01", None, "2018-02-10"), ("XX", None, "2018-02-01", None, "2018-02-01")])
     assert all(0 < r.late_risk <= 1 for r in planning.late_risk(other, model).collect())
