@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.sampling import stored
+from bazaar.llm.sampling import free_name, stored
 from bazaar.llm.words import BASE, batches, mixed, words
 
 #: Word positions that a seed looks at.
@@ -32,7 +32,11 @@ FILTER_BITS = 22
 
 
 def _short_masks(n: int) -> list[str]:
-    """Masks for an item of n words, fewer than SPAN: all of them, or all but one where one may have changed."""
+    """Masks for an item of n words, SPAN at most: all of them, or all but one where one may have changed.
+
+    In an item of SPAN words, MASKS miss only a changed first word."""
+    if n == SPAN:
+        return ["0" + "1" * (n - 1)]
     return ["1" * n] if n < LEAST_WORDS else ["1" * i + "0" + "1" * (n - 1 - i) for i in range(n)]
 
 
@@ -62,6 +66,13 @@ def _around(hashes: np.ndarray, bounds: np.ndarray, at: np.ndarray, outside: int
 _FOUND = "seed long, around binary"
 
 
+def _found(name: str, ids: np.ndarray, text: np.ndarray, seeds: np.ndarray, around: np.ndarray, **more: np.ndarray) -> pd.DataFrame:
+    """Seeds with the words around them. Those that a text repeats count once, or a table full of zeros would have them by the thousands."""
+    rows = pd.DataFrame({"text": text, "seed": seeds.view(np.int64), "around": [row.tobytes() for row in around], **more}).drop_duplicates(["text", "seed", "around"])
+    rows.insert(0, name, ids[rows.pop("text").to_numpy()])
+    return rows
+
+
 def _item_seeds(benchmark: DataFrame, least_words: int) -> DataFrame:
     """Seeds of all items of ``least_words`` or more; items shorter than a mask have masks of their own length."""
 
@@ -69,16 +80,15 @@ def _item_seeds(benchmark: DataFrame, least_words: int) -> DataFrame:
         for frame in frames:
             w = words(frame["text"].tolist())
             counts = np.diff(w.bounds)
-            for mask in (*MASKS, *(m for n in range(least_words, SPAN) for m in _short_masks(n))):
+            for mask in (*MASKS, *(m for n in range(least_words, SPAN + 1) for m in _short_masks(n))):
                 seeds, at = _seeds(w.hashes, w.bounds, mask)
                 item = np.searchsorted(w.bounds, at, side="right") - 1
-                if len(mask) < SPAN:
+                if mask not in MASKS:
                     whole = counts[item] == len(mask)
                     seeds, at, item = seeds[whole], at[whole], item[whole]
-                yield pd.DataFrame({"item_id": frame["item_id"].to_numpy()[item], "item_words": counts[item], "seed": seeds.view(np.int64),
-                                    "around": [row.tobytes() for row in _around(w.hashes, w.bounds, at, 1)]})
+                yield _found("item_id", frame["item_id"].to_numpy(), item, seeds, _around(w.hashes, w.bounds, at, 1), item_words=counts[item])
 
-    return benchmark.select("item_id", "text").mapInPandas(apply, f"item_id {dict(benchmark.dtypes)['item_id']}, item_words int, {_FOUND}")
+    return benchmark.select("item_id", "text").mapInPandas(apply, f"item_id {dict(benchmark.dtypes)['item_id']}, {_FOUND}, item_words int")
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", least_words: int = 1) -> DataFrame:
@@ -94,7 +104,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     possible = np.zeros(1 << FILTER_BITS, bool)
     possible[places.toPandas()["place"].to_numpy(dtype=np.int64)] = True
     packed = np.packbits(possible)
-    short = [r[0] for r in items.where(F.col("item_words") < SPAN).select("item_words").distinct().collect()]
+    short = [r[0] for r in items.where(F.col("item_words") <= SPAN).select("item_words").distinct().collect()]
     masks = (*MASKS, *(m for n in sorted(short) for m in _short_masks(n)))
 
     def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,8 +121,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
                         if len(mask) < LEAST_WORDS:  # one place in a text tells as much as all
                             first = np.sort(np.unique(np.stack([text, seeds[hit].view(np.int64)]), axis=1, return_index=True)[1])
                             hit, text = hit[first], text[first]
-                        yield pd.DataFrame({id_column: ids[part][text], "seed": seeds[hit].view(np.int64),
-                                            "around": [row.tobytes() for row in _around(w.hashes, w.bounds, at[hit], 0)]})
+                        yield _found(id_column, ids[part], text, seeds[hit], _around(w.hashes, w.bounds, at[hit], 0))
 
     id_type = dict(documents.dtypes)[id_column]
     hits = documents.select(id_column, "text").mapInPandas(apply, f"`{id_column}` {id_type}, {_FOUND}")
@@ -139,6 +148,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` that hold no passage of ``benchmark`` of LEAST_WORDS or more; null texts stay."""
-    keyed = documents.withColumn("_text_key", F.md5("text"))
-    leaks = stored(contaminated(keyed, benchmark, "_text_key", LEAST_WORDS).select("_text_key").distinct(), "leaks")
-    return keyed.join(leaks, "_text_key", "left_anti").select(*documents.columns)
+    key = free_name(documents, "_text_key")
+    keyed = documents.withColumn(key, F.md5("text"))
+    leaks = stored(contaminated(keyed, benchmark, key, LEAST_WORDS).select(key).distinct(), "leaks")
+    return keyed.join(leaks, key, "left_anti").select(*documents.columns)

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.sampling import stored
+from bazaar.llm.sampling import free_name, stored
 from bazaar.llm.url_filter import url_parts
 
 #: Elements that begin a new block of text; all others are part of the text around them.
@@ -436,6 +436,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Null and empty pages have an empty text. URLs without a host are pages of one nameless host.
     """
-    known = wrappers(pages).withColumnsRenamed({"host": "_host", "wrapper": "_wrapper"})
-    rows = pages.withColumn("_host", url_parts(F.col("url"))[0]).join(known, "_host", "left")
-    return rows.withColumn("text", _text(F.col("html"), F.col("_wrapper"))).drop("_host", "_wrapper")
+    host, wrapper = free_name(pages, "_host"), free_name(pages, "_wrapper")
+    known = wrappers(pages).withColumnsRenamed({"host": host, "wrapper": wrapper})
+    rows = pages.withColumn(host, url_parts(F.col("url"))[0]).join(known, host, "left")
+    return rows.withColumn("text", _text(F.col("html"), F.col(wrapper))).drop(host, wrapper)

@@ -29,6 +29,13 @@ def training_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
             .join(chosen, "doc_id").select("text", "label").limit(2 * rows).toPandas())
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``df`` has."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.sampling import stored
+from bazaar.llm.sampling import free_name, stored
 from bazaar.llm.words import batches, mixed, runs, words
 from bazaar.operators.graph import connected_components
 
@@ -222,7 +222,8 @@ def first_of_groups(documents: DataFrame, size: int = 5, threshold: float = 0.8)
     """``documents`` with one row left of each group: that with the smallest doc_id. Null texts all stay."""
     known = similar_groups(documents, size, threshold).where(F.col("group_key").isNotNull())
     first = known.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("first"))
-    kept = first.select(F.xxhash64("first.doc_id").alias("_row_key"), F.col("first.text_key").alias("_text_key"))
-    rows = documents.withColumn("_row_key", F.xxhash64("doc_id")).withColumn("_text_key", F.md5("text"))
-    one = rows.join(kept, ["_row_key", "_text_key"]).dropDuplicates(["_row_key", "_text_key"])
+    row_key, text_key = free_name(documents, "_row_key"), free_name(documents, "_text_key")
+    kept = first.select(F.xxhash64("first.doc_id").alias(row_key), F.col("first.text_key").alias(text_key))
+    rows = documents.withColumn(row_key, F.xxhash64("doc_id")).withColumn(text_key, F.md5("text"))
+    one = rows.join(kept, [row_key, text_key]).dropDuplicates([row_key, text_key])
     return one.select(*documents.columns).unionByName(documents.where(F.col("text").isNull()))

@@ -344,3 +344,20 @@ def test_page_text_keeps_an_entry_header_without_an_article(spark):
 def test_page_text_of_very_long_pages(spark):
     pages = ["<article>" + "".join(f"<h2>Part {i}</h2><p>Text {i}</p>" for i in range(n)) + "</article>" for n in (20_000, 20_001)]
     assert [t.count("\n") for t in page_texts(spark, pages)] == [39_999, 40_001]
+
+
+def test_repeated_words_are_compared_once(spark):
+    """A table full of zeros in a document and in a benchmark item."""
+    items = spark.createDataFrame([(1, "0 " * 2_000), (2, "one two three four five six seven eight nine ten")], "item_id long, text string")
+    texts = ["0 " * 100_000, "a changed word two three four five six seven eight nine ten", "0 0 0"]
+    found = decontamination.contaminated(documents(spark, texts), items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 2)}
+
+
+def test_columns_with_clashing_names_keep_their_values(spark):
+    rows = documents(spark, ["one two three four five six seven", "words of another text altogether, and more of them"])
+    items = spark.createDataFrame([(1, "one two three four five six seven")], "item_id long, text string")
+    assert [r["_text_key"] for r in decontamination.without_benchmark(rows, items).collect()] == ["x"]
+    assert [r["_text_key"] for r in similar_texts.first_of_groups(rows.withColumn("_row_key", F.lit(3))).collect()] == ["x", "x"]
+    pages = spark.createDataFrame([(1, "http://a/", "<p>Text</p>", "mine")], "page_id long, url string, html string, _host string")
+    assert [(r.text, r["_host"]) for r in page_text.extract_text(pages).collect()] == [("Text", "mine")]
