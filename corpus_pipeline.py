@@ -22,31 +22,30 @@ CERTAIN = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without toxic clauses; the grammar learns from all labelled documents."""
+    """Documents without toxic clauses; null texts have none. The grammar learns from all labelled documents."""
     model = fit_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return docs.where(toxicity(F.col("text"), model)["score"] < TOXIC_FROM)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without letters go."""
+    """Documents in one of the corpus's languages; null texts and those without letters go."""
     model = fit_languages(table(spark, sf_dir, "documents"))
-    found = docs.withColumn("_language", language(F.col("text"), model))
-    known = (F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= CERTAIN)
-    return found.where(known).select(*docs.columns)
+    found = language(F.col("text"), model)
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= CERTAIN))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal and similar texts."""
+    """One document of each group of equal and similar texts; null texts all stay."""
     return first_of_groups(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
+    """Documents that hold no benchmark passage; null texts hold none."""
     return without_benchmark(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of the remaining documents with their places in training sequences."""
+    """Token pieces of the remaining documents with their places in training sequences; null texts count as empty."""
     return pack_documents(docs, word_tokenizer(), SEQUENCE_TOKENS)
 
 
