@@ -69,7 +69,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scale:
     Columns query_id, rank (from 1), vec_id and score. Components are multiplied by ``scale`` and rounded down,
     so products are whole numbers. Ties go to the smaller vec_id, and no query finds its own vec_id. Rows take no
     part if vec_id or vector are null, or if it is empty, of another length than most vectors, or holds components
-    that are null, not finite or 1048576 and more. Of rows with the same vec_id, the smallest vector counts.
+    that are null, not finite or, once multiplied, 1048576 and more. Of rows with the same vec_id, the smallest vector counts.
 
     Queries and vectors are dealt into blocks by a hash, and each pair of blocks is one small task, whatever the
     vectors are. The number of pairs grows with both tables, as an exact search must.
