@@ -8,13 +8,18 @@ jobs also take a ``Warehouse``, such as a stored one; then nothing stored is com
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.operators import (
-    approx, baskets, cohorts, delivery, geo, graph, marts, people, planning, quality, reports, sales, staging, star, statements, wording,
+    approx, baskets, cohorts, delivery, freight, geo, graph, hubs, marts, monitoring, people, planning, quality, reports, sales, staging, star, statements, wording,
 )
 from bazaar.plans.warehouse import MARTS, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _wh(spark: SparkSession, source: str | Warehouse) -> Warehouse:
     return source if isinstance(source, Warehouse) else Warehouse(spark, source)
@@ -394,6 +399,39 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     return planning.late_risk(orders, spark.read.parquet(model_dir))
 
 
+def delivery_watch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return monitoring.delivery_watch(star.order_deliveries(w.stg_orders, w.stg_customers))
+
+
+def data_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Compare each month's raw values with the month before; columns that the files gained or lost are logged."""
+    from bazaar.sources.raw import changed_columns
+
+    raw = _wh(spark, raw_dir).raw
+    tables = {name: raw[name] for name in dict.fromkeys(["market_orders", *monitoring.WATCHED_TEXTS, *monitoring.WATCHED_NUMBERS])}
+    for table in tables:
+        for column, change in changed_columns(spark, raw.raw_dir, table, raw.fmt).items():
+            log.warning("%s: column %s was %s by the source", table, column, change)
+    return monitoring.data_drift(tables)
+
+
+def freight_quotes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Learn freight from past lines, store the model, and quote later lines from the stored one."""
+    from bazaar.session import scratch_dir
+
+    w = _wh(spark, raw_dir)
+    lines = freight.parcels(w.fact_order_items, w.dim_products, w.dim_sellers, w.dim_customers)
+    model_dir = scratch_dir(spark, "freight")
+    freight.fit_freight(lines).write.parquet(model_dir)
+    return freight.quote_freight(lines.where(F.col("purchase_date") >= F.lit(freight.HISTORY_END).cast("date")), spark.read.parquet(model_dir))
+
+
+def regional_hubs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return hubs.regional_hubs(hubs.orders_by_zip(w.stg_orders, w.dim_customers))
+
+
 # Loading, building and publishing. Each run writes into a fresh folder under the
 # shared checkpoint folder; schedulers call the functions in ``publish`` and
 # ``sources.landing`` with their own target folders.

@@ -74,6 +74,14 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet"
     raise ValueError(f"unsupported raw format {fmt!r}")
 
 
+def changed_columns(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet") -> dict[str, str]:
+    """Columns that a raw file has beyond those declared ("added") or lacks ("dropped"); only its header is read."""
+    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    found = [c for c in reader.format(fmt).load(raw_path(raw_dir, table, fmt)).columns if not c.startswith("_")]
+    declared = RAW_COLUMNS[table]
+    return {c: "added" for c in found if c not in declared} | {c: "dropped" for c in declared if c not in found}
+
+
 class RawTables:
     """Lazy access to the raw tables of one landing folder."""
 
