@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +60,33 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/bazaar-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_noted: list[list[str]] = []
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder so later stages reuse exactly these rows."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cut = df.checkpoint(eager=True)
+    for paths in _noted:
+        paths.append(cut._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return cut
+
+
+@contextmanager
+def no_checkpoints_left(spark: SparkSession) -> Iterator[None]:
+    """Delete the files that ``cut_lineage`` writes inside this block when it ends.
+
+    For jobs on personal data. Whatever is computed from them must be written before.
+    """
+    paths: list[str] = []
+    _noted.append(paths)
+    try:
+        yield
+    finally:
+        _noted[:] = [p for p in _noted if p is not paths]
+        for path in paths:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def join_path(base: str, *parts: str) -> str:
