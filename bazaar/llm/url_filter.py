@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Both lists mix made-up sites with well-known ones.
 #: URLs of sites to block: gambling, pills, adult content, link and spam farms, ad trackers, pirated files, fake prizes.
 BLOCKED_URLS = """
 www.casino-royal.example/slots best-casino.example/bonus online-casino.example/win casino24.example/jackpot
@@ -32,6 +33,15 @@ farm-links.example/en/31 spam-mail.example/list ads-server.example/click www.ad-
 tracker-ads.example/en/2 click-track.example/count ads-banner.example/show popup-ads.example/go track-pixel.example/t
 free-warez.example/crack torrent-crack.example/keygen free-prize.example/claim you-win.example/iphone
 free-money.example/cash easy-cash.example/loan payday-loan.example/apply crypto-doubler.example/invest
+www.888casino.com/slots www.casino.com/uk www.leovegas.com/casino www.mrgreen.com/live-casino www.partycasino.com www.slotomania.com
+www.pokerstars.com/poker www.partypoker.com www.ggpoker.com/promotions www.williamhill.com/betting www.betfair.com/sport
+www.betway.com/sports www.unibet.com/betting/odds www.betsson.com www.1xbet.com/live www.22bet.com www.sportingbet.com www.bwin.com/sports
+www.xvideos.com/video1 www.xnxx.com/search www.youporn.com/watch/2 www.redtube.com/3 xhamster.com/videos www.tube8.com/porn www.porn.com
+www.spankbang.com www.sex.com/pins www.livejasmin.com/girls chaturbate.com/couples-cams www.camsoda.com www.adultfriendfinder.com www.nudevista.com
+ad.doubleclick.net/ddm/clk googleads.g.doubleclick.net/pagead/ads ib.adnxs.com/click ads.pubmatic.com/adserver www.popads.net
+www.propellerads.com track.adform.net/c cdn.taboola.com/libtrc widgets.outbrain.com/click www.adcash.com adserver.adtech.de
+thepiratebay.org/search 1337x.to/torrent/8 www.torrentz2.eu rarbg.to/torrents yts.mx/movies/torrent www.crackwatch.com/cracks keygenguru.com
+canadianpharmacy.com/viagra www.rxpills.net/cialis buyviagraonline.com www.onlinepharmacy24.com/pills getfreefollowers.com
 """.split()
 
 #: URLs of ordinary sites: news, schools, shops, blogs, reference works, in several languages.
@@ -52,6 +62,18 @@ blog.nation.example/es/254 www.winter-sports.example/en/17 parent-teacher.exampl
 www.fishing.example/en/41 blog.fashion.example/en/15 british-history.example/en/77 m.dashboard.example/en/21
 m.furniture.example/en/853 www.elder-care.example/fr/371 music-lessons.example/en/625 www.language.example/es/608
 edition.example/en/22 www.information.example/en/81 m.the-reader.example/en/5 national-parks.example/fr/414
+de.wikipedia.org/wiki/Berlin fr.wikipedia.org/wiki/Paris en.wiktionary.org/wiki/word www.wikidata.org/wiki/Q42 commons.wikimedia.org/wiki/Main_Page
+www.nytimes.com/2020/01/02/world www.bbc.co.uk/news www.theguardian.com/uk www.lemonde.fr/international elpais.com/cultura www.spiegel.de/politik
+www.reuters.com/business www.npr.org/sections/science www.washingtonpost.com/opinions edition.cnn.com/travel www.aljazeera.com/news www.zeit.de/kultur
+github.com/apache/spark stackoverflow.com/questions/11 docs.python.org/3/library developer.mozilla.org/en-US/docs pypi.org/project/numpy
+www.mit.edu/research www.stanford.edu/admission www.ox.ac.uk/students www.ethz.ch/en/studies arxiv.org/abs/1706.03762 www.nature.com/articles
+www.sciencemag.org/journals pubmed.ncbi.nlm.nih.gov/123 www.who.int/health-topics www.nasa.gov/missions www.gov.uk/passports europa.eu/about
+www.twitter.com/search www.facebook.com/events www.instagram.com/explore www.youtube.com/watch www.reddit.com/r/books www.pinterest.com/ideas
+www.amazon.com/dp/12 www.ebay.com/itm/5 www.ikea.com/de/sofas www.etsy.com/listing www.zalando.de/schuhe www.microsoft.com/windows
+www.apple.com/mac www.google.com/maps www.booking.com/hotel www.tripadvisor.com/Restaurants www.imdb.com/title www.spotify.com/playlist
+www.allrecipes.com/recipe/9 www.goodreads.com/book/show www.nationalgeographic.com/animals www.medium.com/writing wordpress.com/themes
+www.essex.ac.uk/courses www.middlesex.gov/parks www.alphabet.com/careers www.betterhomes.com/garden www.adobe.com/products www.toronto.ca/services
+www.scrabblewordfinder.org www.analytics-course.org/lesson www.download-manuals.org/printer www.trackandfield.org/results
 """.split()
 
 
