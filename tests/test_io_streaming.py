@@ -86,6 +86,7 @@ def test_exports_round_trip(spark):
     monthly = spark.read.option("header", "true").csv(join_path(out, "monthly_sales")).collect()
     months = [r.month_start for r in monthly]
     assert months == sorted(months)
+    assert not w.fact_orders.inputFiles()  # computed once, not from the raw files for every export
 
 
 def test_refresh_publishes_unless_a_check_fails(spark):
