@@ -114,3 +114,10 @@ def test_hubs_of_equal_places_and_of_none(spark):
     got = hubs.regional_hubs(same).collect()
     assert len({r.hub_zip for r in got if r.hub_zip == r.zip_code_prefix}) == 3 and {r.distance_km for r in got} == {0.0}
     assert hubs.regional_hubs(same.limit(0)).collect() == []
+
+
+def test_parcels_are_joined_once_for_the_fit_and_the_quotes(spark, small_dir):
+    from bazaar.plans import jobs
+
+    quotes = jobs.freight_quotes(spark, small_dir)
+    assert quotes.count() and not [f for f in quotes.inputFiles() if "order_items" in f]
