@@ -73,5 +73,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def buyer_seller_components(fact_items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every person ('p:…') and seller ('s:…') with a live purchase edge, with its component."""
-    return connected_components(purchase_edges(fact_items, customers))
+    """Every person ('p:…') and seller ('s:…') with a live purchase edge, with its component.
+
+    Each person stands with one of their sellers. Only people with several sellers link groups, so the rounds
+    run over links between sellers, and all others take the component of the seller they stand with.
+    """
+    edges = cut_lineage(purchase_edges(fact_items, customers))
+    people = edges.groupBy(F.col("a").alias("person")).agg(F.min("b").alias("seller"))
+    links = (edges.join(people, F.col("a") == F.col("person")).where(F.col("b") != F.col("seller"))
+             .select(F.col("b").alias("a"), F.col("seller").alias("b")).distinct())
+    linked = connected_components(links).select(F.col("node").alias("seller"), F.col("component").alias("_group"))
+    buyers = people.groupBy("seller").agg(F.min("person").alias("_first"), F.count(F.lit(1)).alias("_people"))
+    sellers = cut_lineage(edges.select(F.col("b").alias("seller")).distinct().join(linked, "seller", "left").join(buyers, "seller", "left")
+                          .withColumn("_group", F.coalesce("_group", "seller")))
+    groups = sellers.groupBy("_group").agg(
+        F.min(F.least("_first", "seller")).alias("component"),
+        (F.count(F.lit(1)) + F.coalesce(F.sum("_people"), F.lit(0))).alias("component_size"))
+    placed = sellers.select("seller", "_group").join(groups, "_group").drop("_group")
+    return (people.join(placed, "seller").select(F.col("person").alias("node"), "component", "component_size")
+            .unionByName(placed.withColumnRenamed("seller", "node")))

@@ -44,6 +44,19 @@ def test_components_match_union_find(spark):
     assert got == _union_find(set(edges))
 
 
+def test_rounds_run_over_links_between_sellers_only(spark, monkeypatch):
+    rng = random.Random(8)
+    sales = [(f"c{p}", f"{s}") for p, s in ((rng.randrange(60), rng.randrange(30)) for _ in range(70))] + [("c0", None), (None, "1")]
+    lines = spark.createDataFrame([(c, s, "delivered") for c, s in sales], "customer_id string, seller_id string, order_status string")
+    buyers = spark.createDataFrame([(f"c{i}", f"{i // 2}") for i in range(60)], "customer_id string, customer_unique_id string")
+    rounds, over = graph.connected_components, []
+    monkeypatch.setattr(graph, "connected_components", lambda links: over.extend(links.collect()) or rounds(links))
+    got = graph.buyer_seller_components(lines, buyers).collect()
+    edges = {(f"p:{int(c[1:]) // 2}", f"s:{s}") for c, s in sales if c and s}
+    assert {r.node: (r.component, r.component_size) for r in got} == _union_find(edges) and len(got) == len({r.node for r in got})
+    assert over and all(r.a.startswith("s:") and r.b.startswith("s:") for r in over)
+
+
 def _haversine(lat1, lng1, lat2, lng2):
     p1, p2 = math.radians(lat1), math.radians(lat2)
     dp, dl = p2 - p1, math.radians(lng2 - lng1)
