@@ -258,8 +258,8 @@ def stream_review_dedup(spark: SparkSession, reviews_folder: str, state_dir: str
     return w.reviews()
 
 
-def stream_zip_centroids(spark: SparkSession, geolocation_folder: str, state_dir: str) -> DataFrame:
+def stream_zip_centroids(spark: SparkSession, geolocation_folder: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consume the geolocation stream; return the current zip centroids."""
     w = StreamedWarehouse(spark, state_dir)
-    w.ingest_geolocation(geolocation_folder)
+    w.ingest_geolocation(geolocation_folder, files_per_batch)
     return w.centroids()
