@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.functions.ids import packed, restored
 from bazaar.plans.publish import build_tables
 from bazaar.plans.warehouse import STORED, Warehouse
 from bazaar.session import join_path
@@ -100,11 +101,11 @@ class Store:
         path = join_path(self.folder, "data", f"{self._next():06d}", name)
         self._own.add(path)
         if name in self.monthly:
-            by_month = df.withColumn(_PART, month_of(self.monthly[name])).hint("rebalance", _PART)
-            by_month.write.mode("overwrite").partitionBy(_PART).parquet(path)
+            by_month = restored(packed(df.withColumn(_PART, month_of(self.monthly[name]))).hint("rebalance", _PART))
+            files.replacing(by_month).partitionBy(_PART).parquet(path)
             parts = {f.split("=")[1]: join_path(path, f) for f in files.names(self.spark, path) if f.startswith(f"{_PART}=")}
         else:
-            df.write.mode("overwrite").parquet(path)
+            files.replacing(df).parquet(path)
             parts = {ALL: path}
         return {"schema": df.schema.jsonValue(), "parts": parts}
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from bazaar.session import join_path
 
@@ -12,6 +12,11 @@ def _at(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
+def replacing(df: DataFrame) -> DataFrameWriter:
+    """A writer for tables that are kept, in place of what was there. Ids are random hex digits, which zstd halves."""
+    return df.write.mode("overwrite").option("compression", "zstd")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     storage, place = _at(spark, path)
     return storage.exists(place)

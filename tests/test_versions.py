@@ -6,7 +6,7 @@ import pytest
 
 from bazaar.plans.deliveries import take_delivery
 from bazaar.plans.versions import Store
-from bazaar.plans.warehouse import STORED, Warehouse
+from bazaar.plans.warehouse import MARTS, STORED, Warehouse
 from market import rows, write_market
 from samples import raw
 
@@ -39,6 +39,7 @@ def test_readers_see_whole_versions(spark, tmp_path):
     with pytest.raises(InterruptedError):
         store.build(2, Stopped(spark, whole))
     assert store.version() == 1 and content(store.open()) == first
+    assert not set(os.listdir(tmp_path / "store/data/000002")) & set(MARTS)  # none is begun after the stop
     store.build(2, Warehouse(spark, whole))
     assert store.version() == 2 and content(store.open()) == content(Warehouse(spark, whole))
     assert content(reader) == first  # opened before, and still read
