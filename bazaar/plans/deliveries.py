@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import MONEY, month_start
+from bazaar.functions.ids import packed
 from bazaar.operators import staging, star
 from bazaar.plans.versions import MONTHLY, Store, Tables, months_of, with_months
 from bazaar.plans.warehouse import DIMENSIONS, FACTS, MARTS, STORED, Warehouse
 from bazaar.session import cut_lineage, join_path
-from bazaar.sources.files import exists
+from bazaar.sources.files import exists, replacing
 from bazaar.sources.raw import raw_path, raw_schema
 
 ORDER_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews")
@@ -48,7 +49,7 @@ def take_delivery(spark: SparkSession, store_dir: str, name: str, rows: dict[str
         replaced = {t: spark.read.schema(raw_schema(t)).parquet(path) for t, path in place.items() if exists(spark, path)}
         touched = cut_lineage(_touched_orders(w, rows).union(_touched_orders(w, replaced)).distinct())
     for table, df in rows.items():
-        df.write.mode("overwrite").parquet(place[table])
+        replacing(df).parquet(place[table])
     w = Warehouse(spark, raw_dir)
     if not before:
         return store.build(name, w)
@@ -90,6 +91,7 @@ def _joined_anew(w: Warehouse, touched: DataFrame) -> dict[str, DataFrame]:
 
 def changed_orders_monthly(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per purchase month of the order fact ``after``: its orders, and how many are new or differ from ``before``."""
+    before, after = packed(before), packed(after)
     whole = F.struct(*sorted(after.columns))
     old = before.select("order_id", F.struct(*sorted(after.columns)).alias("_old"))
     return (after.select("order_id", "purchase_date", "order_total_value", whole.alias("_new")).join(old, "order_id", "left")
