@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import ORDER_STATUSES, PAYMENT_TYPES, days_between, lower_trim, money, ts, upper_trim
+from bazaar.functions.ids import packed, restored
 from bazaar.plans.publish import refresh
 from bazaar.plans.warehouse import Warehouse
 from bazaar.session import join_path
+from bazaar.sources.files import replacing
 from bazaar.sources.landing import raw_load
 from bazaar.sources.raw import raw_schema
 
@@ -30,9 +32,10 @@ def _first_reason(**reasons: Column) -> Column:
 
 def _with_parents(rows: DataFrame, **parents: tuple[str, DataFrame]) -> DataFrame:
     """Add, for each flag name, whether the row's key is among the parent's (null if not)."""
+    rows = packed(rows)
     for flag, (key, parent) in parents.items():
-        rows = rows.join(parent.select(key).distinct().withColumn(flag, F.lit(True)), key, "left")
-    return rows
+        rows = rows.join(packed(parent.select(key)).distinct().withColumn(flag, F.lit(True)), key, "left")
+    return restored(rows)
 
 
 def judge_customers(customers: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def quarantined_refresh(spark: SparkSession, raw_dir: str, out_dir: str, fmt: st
 
     def keep(table: str, judged: DataFrame) -> None:
         path = join_path(out_dir, "judged", table)
-        judged.select(*raw_schema(table).fieldNames(), "reason").write.mode("overwrite").partitionBy("reason").parquet(path)
+        replacing(judged.select(*raw_schema(table).fieldNames(), "reason")).partitionBy("reason").parquet(path)
         stored = spark.read.schema(raw_schema(table).add("reason", "string")).parquet(path)
         counts.append(stored.groupBy(F.lit(table).alias("table_name"), "reason").agg(F.count(F.lit(1)).alias("rows")))
         w.raw.use(table, stored.where(F.col("reason") == KEPT).drop("reason"))
