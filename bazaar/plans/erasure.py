@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.ids import packed, restored
 from bazaar.plans.warehouse import STORED
 from bazaar.session import join_path, scratch_dir
 from bazaar.sources import files
@@ -28,17 +29,17 @@ def _new_id(secret: DataFrame, old: str) -> Column:
 
 def _erased(df: DataFrame, known: dict[str, DataFrame], secret: DataFrame) -> DataFrame:
     """``df`` with new ids and without the texts of erased people; ``_hit`` marks the rows that changed."""
-    columns, hits = {}, []
+    df, columns, hits = packed(df), {}, []
     for key in (PERSON, BUYER, "order_id"):
         changed = [key] if key != "order_id" else [c for c in WRITTEN if c in df.columns]
         if key not in df.columns or not changed:
             continue
-        df = df.join(known[key].withColumn(f"_{key}", F.lit(True)), key, "left")
+        df = df.join(packed(known[key]).withColumn(f"_{key}", F.lit(True)), key, "left")
         found = F.col(f"_{key}").isNotNull()
         for c in changed:
             columns[c] = F.when(~found, F.col(c)).otherwise(_new_id(secret, c) if c == key else F.lit(None).cast("string"))
             hits.append(found & F.col(c).isNotNull())
-    hit = F.greatest(*hits, F.lit(False))
+    df, hit = restored(df), F.greatest(*hits, F.lit(False))
     return df.select(*[columns.get(c, F.col(c)).alias(c) for c in df.columns if c not in {f"_{k}" for k in known}], hit.alias("_hit"))
 
 
@@ -65,8 +66,8 @@ def erase_people(spark: SparkSession, landing_dir: str, built_dir: str, people:
         df, seen = stored[name], Observation()
         if not {PERSON, BUYER, *WRITTEN} & set(df.columns):
             return name, df.count(), 0
-        (_erased(df, known, secret).observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if("_hit").alias("erased"))
-         .select(df.columns).write.parquet(join_path(copies, name)))
+        found = _erased(df, known, secret).observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if("_hit").alias("erased"))
+        files.replacing(found.select(df.columns)).parquet(join_path(copies, name))
         return name, seen.get["rows"], seen.get["erased"]
 
     try:
@@ -80,7 +81,7 @@ def erase_people(spark: SparkSession, landing_dir: str, built_dir: str, people:
     try:
         for name, _, erased in counts:
             if erased:
-                spark.read.schema(stored[name].schema).parquet(join_path(copies, name)).write.mode("overwrite").parquet(paths[name])
+                files.replacing(spark.read.schema(stored[name].schema).parquet(join_path(copies, name))).parquet(paths[name])
     except Exception as e:
         e.add_note(f"not all tables were replaced; all changed ones are whole in {copies}")
         raise
