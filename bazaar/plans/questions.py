@@ -5,9 +5,8 @@ SEGMENT_CATEGORY_INDEX = """
 with spent as (
     select customer_segment, category, sum(price) as revenue
     from fact_order_items
-    join dim_customers using (customer_id)
-    join customer_metrics using (customer_unique_id)
     join dim_products using (product_id)
+    join (select customer_id, customer_segment from dim_customers join customer_metrics using (customer_unique_id)) using (customer_id)
     group by customer_segment, category
 ), shares as (
     select *,
