@@ -224,37 +224,37 @@ UPSERT_COLUMNS = ("order_id", "customer_unique_id", "customer_state", "order_sta
                   "actual_delivery_days", "is_late")
 
 
-def stream_monthly_sales(spark: SparkSession, folders: dict[str, str], state_dir: str) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, folders: dict[str, str], state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consume the order, line, payment, review and buyer streams; return the current monthly sales."""
     w = StreamedWarehouse(spark, state_dir)
-    w.ingest_orders(folders)
-    w.ingest_buyers(folders["customers"])
+    w.ingest_orders(folders, files_per_batch)
+    w.ingest_buyers(folders["customers"], files_per_batch)
     w.refresh()
     return w.monthly_sales()
 
 
-def stream_order_upsert(spark: SparkSession, folders: dict[str, str], state_dir: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, folders: dict[str, str], state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consume the five order streams; return the upserted order fact."""
     w = StreamedWarehouse(spark, state_dir)
-    w.ingest_orders(folders)
-    w.ingest_buyers(folders["customers"])
+    w.ingest_orders(folders, files_per_batch)
+    w.ingest_buyers(folders["customers"], files_per_batch)
     w.refresh()
     return w.fact_orders().select(*UPSERT_COLUMNS)
 
 
-def stream_state_delivery(spark: SparkSession, folders: dict[str, str], state_dir: str) -> DataFrame:
+def stream_state_delivery(spark: SparkSession, folders: dict[str, str], state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consume the order streams; return delivery performance by buyer state."""
     w = StreamedWarehouse(spark, state_dir)
-    w.ingest_orders(folders)
-    w.ingest_buyers(folders["customers"])
+    w.ingest_orders(folders, files_per_batch)
+    w.ingest_buyers(folders["customers"], files_per_batch)
     w.refresh()
     return w.delivery_performance_by_state()
 
 
-def stream_review_dedup(spark: SparkSession, reviews_folder: str, state_dir: str) -> DataFrame:
+def stream_review_dedup(spark: SparkSession, reviews_folder: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consume the review stream; return one kept review per order."""
     w = StreamedWarehouse(spark, state_dir)
-    w.ingest_reviews(reviews_folder)
+    w.ingest_reviews(reviews_folder, files_per_batch)
     return w.reviews()
 
 
